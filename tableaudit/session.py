@@ -49,18 +49,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     session without one is an error, since a machine-local folder would not be
     visible to the executors.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if path:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(path)
         return path.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="tableaudit-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def store_root(spark: SparkSession) -> str:

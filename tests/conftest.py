@@ -9,10 +9,8 @@ from tableaudit.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "tableaudit-tests", 4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tableaudit-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tableaudit-test-"))
     yield session
     session.stop()
 
