@@ -98,36 +98,37 @@ def _run_rows(spark, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, S.RUNS)
 
 
-def run_validation(spark: SparkSession, wh: Warehouse, dataset: Dataset, ruleset_id: str,
-                   rules: list[Rule], runs: list[tuple[str, date, datetime]],
-                   finished_at: datetime, parents, write_running: bool = True,
-                   cap: int = 100) -> DataFrame:
-    """Validate one dataset for one or more (run_id, batch_date, started_at)
-    runs and record everything. Returns one outcome row per run and
-    constraint with the run's final status in ``run_status``.
+@dataclass
+class ValidationWork:
+    """One dataset to validate for one or more (run_id, batch_date, started_at) runs."""
+    dataset: Dataset
+    ruleset_id: str
+    rules: list[Rule]
+    runs: list[tuple[str, date, datetime]]
+
+
+def _plan_work(spark: SparkSession, wh: Warehouse, work: ValidationWork, finished_at: datetime,
+               parents, cap: int) -> tuple[DataFrame, DataFrame]:
+    """Lazy outcome and bad-row frames of one dataset's runs.
 
     Tables listed in BATCH_COLUMNS are sliced to each run's day (all days
     in one grouped pass); other tables are checked whole, once, and the
     outcome is shared by the runs.
     """
-    table = wh.read(dataset.object_name)
-    ts_col = resolve_column(table.columns, BATCH_COLUMNS.get(dataset.object_name))
-    if write_running:
-        wh.append(S.T_RUNS, _run_rows(spark, [
-            (rid, dataset.name, ruleset_id, "VALIDATION", started, None, "RUNNING", None, None,
-             None) for rid, _, started in runs]))
-
-    run_frame = spark.createDataFrame([(rid, day) for rid, day, _ in runs],
-                                      "run_id string, _batch date")
-    pk = resolve_column(table.columns, dataset.primary_key)
+    d, rules, runs = work.dataset, work.rules, work.runs
+    table = wh.read(d.object_name)
+    ts_col = resolve_column(table.columns, BATCH_COLUMNS.get(d.object_name))
+    pk = resolve_column(table.columns, d.primary_key)
     if ts_col is not None and len(runs) == 1:
         start, end = utc_day_bounds(runs[0][1])
         data = table.where((qcol(ts_col) >= start) & (qcol(ts_col) < end))
         outcomes = verify_rules(data, rules, parents).withColumn("run_id", F.lit(runs[0][0]))
-        bad = bad_rows_capture(data, pk, rules, dataset=dataset.name, run_id=runs[0][0],
+        bad = bad_rows_capture(data, pk, rules, dataset=d.name, run_id=runs[0][0],
                                created_at=finished_at, parents=parents, cap=cap)
     elif ts_col is not None:
-        days = sorted({d for _, d, _ in runs})
+        run_frame = spark.createDataFrame([(rid, day) for rid, day, _ in runs],
+                                          "run_id string, _batch date")
+        days = sorted({day for _, day, _ in runs})
         lo, _ = utc_day_bounds(days[0])
         _, hi = utc_day_bounds(days[-1])
         data = (table.where((qcol(ts_col) >= lo) & (qcol(ts_col) < hi))
@@ -135,29 +136,79 @@ def run_validation(spark: SparkSession, wh: Warehouse, dataset: Dataset, ruleset
                 .where(F.col("_batch").isin(days)))
         outcomes = verify_rules(data, rules, parents, ["_batch"]).join(run_frame, "_batch") \
             .drop("_batch")
-        bad = bad_rows_capture(data, pk, rules, dataset=dataset.name, run_id="",
+        bad = bad_rows_capture(data, pk, rules, dataset=d.name, run_id="",
                                created_at=finished_at, parents=parents, cap=cap,
                                group_cols=["_batch"])
         bad = bad.drop("run_id").join(run_frame, "_batch").drop("_batch")
-        data = data.drop("_batch")
     else:
         ids = F.array(*[F.lit(rid) for rid, _, _ in runs])
         outcomes = verify_rules(table, rules, parents).withColumn("run_id", F.explode(ids))
-        bad = (bad_rows_capture(table, pk, rules, dataset=dataset.name, run_id="",
+        bad = (bad_rows_capture(table, pk, rules, dataset=d.name, run_id="",
                                 created_at=finished_at, parents=parents, cap=cap)
                .withColumn("run_id", F.explode(ids)))
+    outcomes = outcomes.withColumn("dataset_name", F.lit(d.name))
+    return outcomes, bad.select(*S.BAD_ROWS.fieldNames(), "violating_rows")
+
+
+def run_validations(spark: SparkSession, wh: Warehouse, works: list[ValidationWork],
+                    finished_at: datetime, parents, write_running: bool = True,
+                    cap: int = 100) -> DataFrame:
+    """Validate several datasets' runs and record everything.
+
+    All datasets share one outcome job, one bad-row job and one append per
+    history table. If that combined job fails, each dataset is retried on
+    its own, so one dataset's failure does not stop the others. Returns one
+    outcome row per run and constraint with the run's final status in
+    ``run_status``.
+    """
+    if not works:
+        return None
+    if write_running:
+        wh.append(S.T_RUNS, _run_rows(spark, [
+            (rid, w.dataset.name, w.ruleset_id, "VALIDATION", started, None, "RUNNING", None,
+             None, None) for w in works for rid, _, started in w.runs]))
+    try:
+        return _record(spark, wh, works, finished_at, parents, cap)
+    except Exception as exc:
+        if len(works) == 1:
+            raise
+        log.warning("combined validation failed (%s); validating datasets one by one", exc)
+    parts = []
+    for w in works:
+        try:
+            parts.append(_record(spark, wh, [w], finished_at, parents, cap))
+        except Exception as exc:  # one dataset's failure must not stop the others
+            log.warning("validation of %s failed: %s", w.dataset.name, exc)
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _record(spark: SparkSession, wh: Warehouse, works: list[ValidationWork],
+            finished_at: datetime, parents, cap: int) -> DataFrame:
+    outcome_parts, bad_parts = [], []
+    for w in works:
+        o, b = _plan_work(spark, wh, w, finished_at, parents, cap)
+        outcome_parts.append(o)
+        bad_parts.append(b)
+    outcomes, bad = outcome_parts[0], bad_parts[0]
+    for o, b in zip(outcome_parts[1:], bad_parts[1:]):
+        outcomes, bad = outcomes.unionByName(o), bad.unionByName(b)
 
     staging = new_folder(spark, "outcomes")
     outcomes.write.parquet(staging)
     staged = spark.read.parquet(staging)
+    bad_staging = new_folder(spark, "bad-rows")
+    bad.write.parquet(bad_staging)
+    staged_bad = spark.read.parquet(bad_staging)
+
     wh.append(S.T_RESULTS, staged.select(
         "run_id", F.col("constraint").alias("rule_id"), "rule_type", "column_name", "status",
         "message", "metric_name", "metric_value",
         F.lit(finished_at).cast("timestamp").alias("created_at")))
-
-    bad_staging = new_folder(spark, "bad-rows")
-    bad.write.parquet(bad_staging)
-    staged_bad = spark.read.parquet(bad_staging)
     wh.append(S.T_BAD_ROWS, staged_bad.select(*S.BAD_ROWS.fieldNames()))
 
     summary = {r["run_id"]: r for r in staged.groupBy("run_id").agg(
@@ -167,21 +218,38 @@ def run_validation(spark: SparkSession, wh: Warehouse, dataset: Dataset, ruleset
                   .agg(F.max("violating_rows").alias("v")).groupBy("run_id")
                   .agg(F.sum("v").alias("v")).collect()}
     final = []
-    for rid, day, started in runs:
-        s = summary.get(rid)
-        rows = (s["rows"] if s else 0) or 0
-        failed = (s["failed"] if s else 0) or 0
-        status = "SKIPPED" if rows == 0 else ("COMPLETED_WITH_ERRORS" if failed else "SUCCESS")
-        final.append((rid, dataset.name, ruleset_id, "VALIDATION", started, finished_at, status,
-                      int(rows), int(failed),
-                      f"batch {day}: {failed} failed constraints, "
-                      f"{violations.get(rid) or 0} rule violations"))
+    for w in works:
+        for rid, day, started in w.runs:
+            s = summary.get(rid)
+            rows = (s["rows"] if s else 0) or 0
+            failed = (s["failed"] if s else 0) or 0
+            status = "SKIPPED" if rows == 0 else ("COMPLETED_WITH_ERRORS" if failed else "SUCCESS")
+            final.append((rid, w.dataset.name, w.ruleset_id, "VALIDATION", started, finished_at,
+                          status, int(rows), int(failed),
+                          f"batch {day}: {failed} failed constraints, "
+                          f"{violations.get(rid) or 0} rule violations"))
     wh.append(S.T_RUNS, _run_rows(spark, final))
     statuses = spark.createDataFrame([(f[0], f[6]) for f in final],
                                      "run_id string, run_status string")
     return staged.join(F.broadcast(statuses), "run_id")
 
 
+def _work_for(wh: Warehouse, datasets: list[Dataset], dataset: str, runs,
+              ruleset_id: str | None = None) -> ValidationWork | None:
+    """The work item of a dataset, or None when its registry row, key,
+    table, active ruleset or rules are missing."""
+    d = next((x for x in datasets if x.name == dataset), None)
+    if d is None or not d.primary_key or not wh.exists(d.object_name):
+        return None
+    ruleset_id = ruleset_id or active_ruleset(wh, dataset)
+    if ruleset_id is None:
+        return None
+    rules = ruleset_rules(wh, ruleset_id)
+    if not rules:
+        return None
+    return ValidationWork(d, ruleset_id, rules, runs)
+
+
 def _parse_day(value) -> date:
     return date.fromisoformat(value) if isinstance(value, str) else value
 
@@ -195,48 +263,41 @@ def validate_dataset_batch(spark: SparkSession, wh: Warehouse, dataset: str,
     (then nothing is written)."""
     run_ts = run_ts or now_utc()
     datasets = registry(wh)
-    d = next((x for x in datasets if x.name == dataset), None)
-    if d is None or not d.primary_key or not wh.exists(d.object_name):
-        return None
-    ruleset_id = active_ruleset(wh, dataset)
-    if ruleset_id is None:
+    day = _parse_day(batch_date)
+    run_id = run_id or f"VAL-{dataset}-{day}-{uuid.uuid4().hex[:8]}"
+    work = _work_for(wh, datasets, dataset, [(run_id, day, run_ts)])
+    if work is None:
         return None
-    rules = ruleset_rules(wh, ruleset_id)
-    if not rules:
-        return None
-    run_id = run_id or f"VAL-{dataset}-{_parse_day(batch_date)}-{uuid.uuid4().hex[:8]}"
-    return run_validation(spark, wh, d, ruleset_id, rules,
-                          [(run_id, _parse_day(batch_date), run_ts)], run_ts,
-                          parent_resolver(wh, datasets))
+    return run_validations(spark, wh, [work], run_ts, parent_resolver(wh, datasets))
 
 
 def validate_datasets(spark: SparkSession, wh: Warehouse, names: list[str] | None,
                       batch_date, run_ts: datetime | None = None) -> DataFrame:
     """Validate several datasets for one batch date, each under its own run
-    id; a dataset that fails is logged and the others continue."""
+    id, in one combined pass; a dataset that fails is logged and the others
+    continue. Foreign-key rules read the referenced dataset's whole table."""
     run_ts = run_ts or now_utc()
     datasets = registry(wh)
-    chosen = {r["dataset_name"]: r["ruleset_id"]
-              for r in chosen_rulesets(wh.read(S.T_RULESETS)).collect()}
+    chosen = {r["dataset_name"] for r in chosen_rulesets(wh.read(S.T_RULESETS)).collect()}
     if names is None:
         names = sorted(d.name for d in datasets if d.name in chosen)
-    parts = []
+    day = _parse_day(batch_date)
+    works = []
     for name in names:
         try:
-            out = validate_dataset_batch(spark, wh, name, batch_date, run_ts=run_ts)
+            w = _work_for(wh, datasets, name, [(f"VAL-{name}-{day}-{uuid.uuid4().hex[:8]}", day,
+                                                run_ts)])
         except Exception as exc:  # one dataset's failure must not stop the others
             log.warning("validation of %s failed: %s", name, exc)
-            continue
-        if out is not None:
-            parts.append(out.withColumn("dataset_name", F.lit(name)))
+            w = None
+        if w is not None:
+            works.append(w)
     schema = ("dataset_name string, rule_id string, constraint string, rule_type string, "
               "column_name string, metric_name string, metric_value double, status string, "
               "run_status string")
-    if not parts:
+    out = run_validations(spark, wh, works, run_ts, parent_resolver(wh, datasets))
+    if out is None:
         return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
     return out.select("dataset_name", *OUTCOME_OUTPUT, "run_status")
 
 
@@ -256,8 +317,10 @@ def stopped_validations(runs: DataFrame) -> DataFrame:
 def resume_stopped_validations(spark: SparkSession, wh: Warehouse,
                                run_ts: datetime | None = None) -> DataFrame:
     """Redo every stopped validation under its own run id and start time,
-    appending only the final run row. Returns the runs found (before the
-    redo); a second call finds none of the runs it redid."""
+    appending only the final run row. All stopped runs of a dataset are
+    redone in one grouped pass against the dataset's active ruleset.
+    Returns the runs found (before the redo); a second call finds none of
+    the runs it redid."""
     run_ts = run_ts or now_utc()
     found = stopped_validations(wh.read(S.T_RUNS)).orderBy("run_id").collect()
     result = spark.createDataFrame(
@@ -265,27 +328,17 @@ def resume_stopped_validations(spark: SparkSession, wh: Warehouse,
         "run_id string, dataset_name string, ruleset_id string, started_at timestamp, "
         "batch_date date")
     datasets = registry(wh)
-    by_name = {d.name: d for d in datasets}
     parents = parent_resolver(wh, datasets)
-    groups: dict[tuple[str, str], list] = {}
+    groups: dict[str, list] = {}
     for r in found:
-        groups.setdefault((r["dataset_name"], r["ruleset_id"]), []).append(r)
-    for (name, ruleset_id), runs in groups.items():
-        d = by_name.get(name)
-        if d is None or not d.primary_key or not wh.exists(d.object_name):
-            continue
-        rules = ruleset_rules(wh, ruleset_id) if ruleset_id else []
-        if not rules:
-            ruleset_id = active_ruleset(wh, name)
-            rules = ruleset_rules(wh, ruleset_id) if ruleset_id else []
-        if not rules:
-            continue
-        try:
-            run_validation(spark, wh, d, ruleset_id, rules,
-                           [(r["run_id"], r["batch_date"], r["started_at"]) for r in runs],
-                           run_ts, parents, write_running=False)
-        except Exception as exc:  # one dataset's failure must not stop the others
-            log.warning("redo of %s failed: %s", name, exc)
+        groups.setdefault(r["dataset_name"], []).append(r)
+    works = []
+    for name, runs in groups.items():
+        w = _work_for(wh, datasets, name,
+                      [(r["run_id"], r["batch_date"], r["started_at"]) for r in runs])
+        if w is not None:
+            works.append(w)
+    run_validations(spark, wh, works, run_ts, parents, write_running=False)
     return result
 
 

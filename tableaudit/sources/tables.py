@@ -29,6 +29,7 @@ class Warehouse:
         self.base_dir = base_dir.rstrip("/")
         self.write_dir = write_dir.rstrip("/") if write_dir else None
         self._exists: dict[str, bool] = {}
+        self._schemas: dict[str, StructType] = {}
 
     def base_path(self, name: str) -> str:
         return f"{self.base_dir}/{name}.parquet"
@@ -74,11 +75,14 @@ class Warehouse:
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to a table, keeping the table's column order and types."""
-        if self.exists(name):
-            target = self.read(name).schema
+        if name not in self._schemas and self.exists(name):
+            self._schemas[name] = self.read(name).schema
+        if name in self._schemas:
+            target = self._schemas[name]
             df = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in target.fields])
         df.write.mode("append").parquet(self.write_path(name))
         self._exists[self.write_path(name)] = True
+        self._schemas.setdefault(name, df.schema)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
