@@ -141,10 +141,15 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV folder written by :func:`export_csv` back with its schema."""
+    """Read a CSV folder written by :func:`export_csv` back with its schema.
+
+    The parser hands an unquoted empty field over as ``nullValue`` and a
+    quoted one as ``emptyValue``; a marker no text contains keeps NULL and
+    the empty string apart.
+    """
     return (spark.read.schema(schema)
             .option("header", True)
-            .option("nullValue", "")
+            .option("nullValue", "\u0000")
             .option("emptyValue", "")
             .option("escape", '"')
             .option("multiLine", True)
