@@ -223,12 +223,6 @@ def _plan_rule(plan: _Plan, rule: Rule) -> None:
 
     column = resolve_column(cols, rule.column)
     if column is None:
-        if rtype == "RANGE":
-            for suffix, bound in (("_min", rule.min_value), ("_max", rule.max_value)):
-                if bound is not None:
-                    plan.fail(rule, rid + suffix, rtype, rule.column,
-                              "Minimum" if suffix == "_min" else "Maximum", _missing(rule.column))
-            return
         plan.fail(rule, rid, rtype, rule.column, metric_name, _missing(rule.column))
         return
     c = qcol(column)

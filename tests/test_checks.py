@@ -148,3 +148,10 @@ def test_one_scan_and_no_python_for_aggregate_rules(spark, sf001):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_range_on_missing_column_is_one_failure(spark):
+    df = spark.createDataFrame([(1.0,)], "v double")
+    out = outcomes(df, [Rule("r", "RANGE", "w", min_value=0.0, max_value=1.0)])
+    assert list(out) == ["r"] and out["r"]["status"] == "Failure"
+    assert out["r"]["metric_value"] is None
