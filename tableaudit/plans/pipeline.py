@@ -16,6 +16,7 @@ import uuid
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,13 +108,22 @@ class ValidationWork:
     runs: list[tuple[str, date, datetime]]
 
 
+def _keep(df: DataFrame, persisted: list[DataFrame]) -> DataFrame:
+    """Keep a batch slice (bounded by its days) for the run's several scans.
+    A lost cached block is recomputed from the source, so executor loss only
+    costs time."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    persisted.append(df)
+    return df
+
+
 def _plan_work(spark: SparkSession, wh: Warehouse, work: ValidationWork, finished_at: datetime,
-               parents, cap: int) -> tuple[DataFrame, DataFrame]:
+               parents, cap: int, persisted: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Lazy outcome and bad-row frames of one dataset's runs.
 
     Tables listed in BATCH_COLUMNS are sliced to each run's day (all days
-    in one grouped pass); other tables are checked whole, once, and the
-    outcome is shared by the runs.
+    in one grouped pass) and the slice is cached for the run; other tables
+    are checked whole, once, and the outcome is shared by the runs.
     """
     d, rules, runs = work.dataset, work.rules, work.runs
     table = wh.read(d.object_name)
@@ -121,7 +131,7 @@ def _plan_work(spark: SparkSession, wh: Warehouse, work: ValidationWork, finishe
     pk = resolve_column(table.columns, d.primary_key)
     if ts_col is not None and len(runs) == 1:
         start, end = utc_day_bounds(runs[0][1])
-        data = table.where((qcol(ts_col) >= start) & (qcol(ts_col) < end))
+        data = _keep(table.where((qcol(ts_col) >= start) & (qcol(ts_col) < end)), persisted)
         outcomes = verify_rules(data, rules, parents).withColumn("run_id", F.lit(runs[0][0]))
         bad = bad_rows_capture(data, pk, rules, dataset=d.name, run_id=runs[0][0],
                                created_at=finished_at, parents=parents, cap=cap)
@@ -131,9 +141,9 @@ def _plan_work(spark: SparkSession, wh: Warehouse, work: ValidationWork, finishe
         days = sorted({day for _, day, _ in runs})
         lo, _ = utc_day_bounds(days[0])
         _, hi = utc_day_bounds(days[-1])
-        data = (table.where((qcol(ts_col) >= lo) & (qcol(ts_col) < hi))
-                .withColumn("_batch", utc_date(qcol(ts_col)))
-                .where(F.col("_batch").isin(days)))
+        data = _keep(table.where((qcol(ts_col) >= lo) & (qcol(ts_col) < hi))
+                     .withColumn("_batch", utc_date(qcol(ts_col)))
+                     .where(F.col("_batch").isin(days)), persisted)
         outcomes = verify_rules(data, rules, parents, ["_batch"]).join(run_frame, "_batch") \
             .drop("_batch")
         bad = bad_rows_capture(data, pk, rules, dataset=d.name, run_id="",
@@ -189,11 +199,21 @@ def run_validations(spark: SparkSession, wh: Warehouse, works: list[ValidationWo
 
 def _record(spark: SparkSession, wh: Warehouse, works: list[ValidationWork],
             finished_at: datetime, parents, cap: int) -> DataFrame:
-    outcome_parts, bad_parts = [], []
+    outcome_parts, bad_parts, persisted = [], [], []
     for w in works:
-        o, b = _plan_work(spark, wh, w, finished_at, parents, cap)
+        o, b = _plan_work(spark, wh, w, finished_at, parents, cap, persisted)
         outcome_parts.append(o)
         bad_parts.append(b)
+    try:
+        return _write_outcomes(spark, wh, works, finished_at, outcome_parts, bad_parts)
+    finally:
+        for df in persisted:
+            df.unpersist()
+
+
+def _write_outcomes(spark: SparkSession, wh: Warehouse, works: list[ValidationWork],
+                    finished_at: datetime, outcome_parts: list[DataFrame],
+                    bad_parts: list[DataFrame]) -> DataFrame:
     outcomes, bad = outcome_parts[0], bad_parts[0]
     for o, b in zip(outcome_parts[1:], bad_parts[1:]):
         outcomes, bad = outcomes.unionByName(o), bad.unionByName(b)
