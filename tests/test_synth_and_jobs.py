@@ -74,7 +74,7 @@ def test_query_matches_reference_sql(spark, sf001, name):
 
     def norm(v):
         if isinstance(v, float):
-            return "nan" if v != v else round(v, 6)
+            return "nan" if v != v else float(f"{v:.12g}")
         if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
             return v.replace(tzinfo=None).isoformat()
         return v.isoformat() if hasattr(v, "isoformat") else v
