@@ -327,3 +327,31 @@ def refined_bounds(joined: DataFrame) -> DataFrame:
         .alias("new_min"),
         F.when(upper_side, F.greatest(F.col("max_value"), m)).otherwise(F.col("max_value"))
         .alias("new_max"))
+
+
+def rule_coverage(rulesets: DataFrame, rules: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per dataset (whose table exists) and column: how many accepted rules of
+    the dataset's active ruleset name it, their sorted types, and whether it
+    is covered at all. Table rules (no column) are listed under '*'.
+
+    Each dataset's columns come from its table's schema; rules are matched
+    to columns case-insensitively, so the join is on (dataset, lower-cased
+    column), one row per schema column.
+    """
+    chosen = chosen_rulesets(rulesets).select("ruleset_id")
+    active = (normalize_rules(rules).where(F.col("accepted"))
+              .join(chosen, "ruleset_id", "left_semi")
+              .select("dataset_name",
+                      F.coalesce(F.lower("column_name"), F.lit("*")).alias("_c"), "rule_type"))
+    columns = catalog.select("dataset_name", F.explode(F.array_union(
+        F.col("columns"), F.array(F.lit("*")))).alias("column_name"))
+    per_col = (active.groupBy("dataset_name", "_c")
+               .agg(F.count(F.lit(1)).alias("rules"),
+                    F.array_sort(F.collect_set("rule_type")).alias("rule_types")))
+    joined = columns.join(per_col, (columns["dataset_name"] == per_col["dataset_name"])
+                          & (F.lower(columns["column_name"]) == per_col["_c"]), "left")
+    return joined.select(
+        columns["dataset_name"], "column_name",
+        F.coalesce("rules", F.lit(0)).cast("bigint").alias("rules"),
+        F.coalesce("rule_types", F.array().cast("array<string>")).alias("rule_types"),
+        (F.coalesce("rules", F.lit(0)) > 0).alias("covered"))

@@ -91,6 +91,13 @@ def repair_rule_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.repair_rule_columns(wh.read(S.T_RULES), _schema_catalog(spark, wh))
 
 
+def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of every existing dataset table: active accepted rules and their types."""
+    wh = _wh(spark, data_dir)
+    return catalog.rule_coverage(wh.read(S.T_RULESETS), wh.read(S.T_RULES),
+                                 _schema_catalog(spark, wh))
+
+
 def suggest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate rules per dataset from its latest stored profile."""
     return catalog.suggest_rules(_t(spark, data_dir, S.T_METRICS))
