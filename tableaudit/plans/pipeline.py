@@ -254,17 +254,30 @@ def _write_outcomes(spark: SparkSession, wh: Warehouse, works: list[ValidationWo
     return staged.join(F.broadcast(statuses), "run_id")
 
 
-def _work_for(wh: Warehouse, datasets: list[Dataset], dataset: str, runs,
-              ruleset_id: str | None = None) -> ValidationWork | None:
+class CatalogSnapshot:
+    """The small catalog tables read once per job: active registry rows,
+    each dataset's chosen ruleset and the normalized rules per ruleset."""
+
+    def __init__(self, wh: Warehouse):
+        self.datasets = registry(wh)
+        self.chosen = {r["dataset_name"]: r["ruleset_id"]
+                       for r in chosen_rulesets(wh.read(S.T_RULESETS)).collect()}
+        self.rules: dict[str, list] = {}
+        for r in normalize_rules(wh.read(S.T_RULES)).orderBy("rule_id").collect():
+            self.rules.setdefault(r["ruleset_id"], []).append(r)
+
+    def ruleset_rules(self, ruleset_id: str | None) -> list[Rule]:
+        return rules_from_rows(self.rules.get(ruleset_id, [])) if ruleset_id else []
+
+
+def _work_for(wh: Warehouse, snap: CatalogSnapshot, dataset: str, runs) -> ValidationWork | None:
     """The work item of a dataset, or None when its registry row, key,
     table, active ruleset or rules are missing."""
-    d = next((x for x in datasets if x.name == dataset), None)
+    d = next((x for x in snap.datasets if x.name == dataset), None)
     if d is None or not d.primary_key or not wh.exists(d.object_name):
         return None
-    ruleset_id = ruleset_id or active_ruleset(wh, dataset)
-    if ruleset_id is None:
-        return None
-    rules = ruleset_rules(wh, ruleset_id)
+    ruleset_id = snap.chosen.get(dataset)
+    rules = snap.ruleset_rules(ruleset_id)
     if not rules:
         return None
     return ValidationWork(d, ruleset_id, rules, runs)
@@ -282,13 +295,13 @@ def validate_dataset_batch(spark: SparkSession, wh: Warehouse, dataset: str,
     dataset, its key, its active ruleset, its rules or its table is missing
     (then nothing is written)."""
     run_ts = run_ts or now_utc()
-    datasets = registry(wh)
+    snap = CatalogSnapshot(wh)
     day = _parse_day(batch_date)
     run_id = run_id or f"VAL-{dataset}-{day}-{uuid.uuid4().hex[:8]}"
-    work = _work_for(wh, datasets, dataset, [(run_id, day, run_ts)])
+    work = _work_for(wh, snap, dataset, [(run_id, day, run_ts)])
     if work is None:
         return None
-    return run_validations(spark, wh, [work], run_ts, parent_resolver(wh, datasets))
+    return run_validations(spark, wh, [work], run_ts, parent_resolver(wh, snap.datasets))
 
 
 def validate_datasets(spark: SparkSession, wh: Warehouse, names: list[str] | None,
@@ -297,16 +310,16 @@ def validate_datasets(spark: SparkSession, wh: Warehouse, names: list[str] | Non
     id, in one combined pass; a dataset that fails is logged and the others
     continue. Foreign-key rules read the referenced dataset's whole table."""
     run_ts = run_ts or now_utc()
-    datasets = registry(wh)
-    chosen = {r["dataset_name"] for r in chosen_rulesets(wh.read(S.T_RULESETS)).collect()}
+    snap = CatalogSnapshot(wh)
+    datasets = snap.datasets
     if names is None:
-        names = sorted(d.name for d in datasets if d.name in chosen)
+        names = sorted(d.name for d in datasets if d.name in snap.chosen)
     day = _parse_day(batch_date)
     works = []
     for name in names:
         try:
-            w = _work_for(wh, datasets, name, [(f"VAL-{name}-{day}-{uuid.uuid4().hex[:8]}", day,
-                                                run_ts)])
+            w = _work_for(wh, snap, name, [(f"VAL-{name}-{day}-{uuid.uuid4().hex[:8]}", day,
+                                            run_ts)])
         except Exception as exc:  # one dataset's failure must not stop the others
             log.warning("validation of %s failed: %s", name, exc)
             w = None
@@ -347,14 +360,14 @@ def resume_stopped_validations(spark: SparkSession, wh: Warehouse,
         [tuple(r) for r in found],
         "run_id string, dataset_name string, ruleset_id string, started_at timestamp, "
         "batch_date date")
-    datasets = registry(wh)
-    parents = parent_resolver(wh, datasets)
+    snap = CatalogSnapshot(wh)
+    parents = parent_resolver(wh, snap.datasets)
     groups: dict[str, list] = {}
     for r in found:
         groups.setdefault(r["dataset_name"], []).append(r)
     works = []
     for name, runs in groups.items():
-        w = _work_for(wh, datasets, name,
+        w = _work_for(wh, snap, name,
                       [(r["run_id"], r["batch_date"], r["started_at"]) for r in runs])
         if w is not None:
             works.append(w)
