@@ -295,33 +295,22 @@ def _plan_rule(plan: _Plan, rule: Rule) -> None:
         plan.add(rule, rid, rtype, column, metric_name, alias, lambda m: m == F.lit(1.0))
 
 
-_OUTCOME_TYPE = ("array<struct<rule_id:string,constraint:string,rule_type:string,"
-                 "column_name:string,metric_name:string,metric_value:double,status:string,"
-                 "message:string,level:string,rows:bigint>>")
+_OUTCOME_TYPE = "array<struct<_i:int,metric_value:double,_ok:boolean,rows:bigint>>"
 
+_SPEC_SCHEMA = ("_i int, rule_id string, constraint string, rule_type string, column_name string, "
+                "metric_name string, level string, _fixed string")
 
-def _outcome(s: _Spec, rows: Column) -> Column:
+
+def _outcome(i: int, s: _Spec, rows: Column) -> Column:
+    """The per-group part of an outcome: metric and pass flag. Everything
+    static about the constraint is joined on afterwards by index."""
     if s.metric_alias is None:
-        value = F.lit(None).cast("double")
-        status = F.lit(FAILURE)
-        message = F.lit(s.fixed_message)
+        value, ok = F.lit(None).cast("double"), F.lit(False)
     else:
         value = F.col(s.metric_alias).cast("double")
-        status = F.when(s.passes(value), F.lit(SUCCESS)).otherwise(F.lit(FAILURE))
-        message = F.when(status == SUCCESS, F.lit("")).otherwise(F.concat(
-            F.lit("Value: "), F.coalesce(value.cast("string"), F.lit("null")),
-            F.lit(" does not meet the constraint requirement!")))
-    return F.struct(
-        F.lit(s.rule.rule_id).alias("rule_id"),
-        F.lit(s.constraint).alias("constraint"),
-        F.lit(s.rule_type).cast("string").alias("rule_type"),
-        F.lit(s.column_label).cast("string").alias("column_name"),
-        F.lit(s.metric_name).cast("string").alias("metric_name"),
-        value.alias("metric_value"),
-        status.alias("status"),
-        message.alias("message"),
-        F.lit(s.rule.level).cast("string").alias("level"),
-        rows.cast("bigint").alias("rows"))
+        ok = F.coalesce(s.passes(value), F.lit(False))
+    return F.struct(F.lit(i).alias("_i"), value.alias("metric_value"), ok.alias("_ok"),
+                    rows.cast("bigint").alias("rows"))
 
 
 def verify_rules(df: DataFrame, rules: list[Rule],
@@ -341,11 +330,12 @@ def verify_rules(df: DataFrame, rules: list[Rule],
     for rule in rules:
         _plan_rule(plan, rule)
     key_cols = [qcol(k) for k in keys]
+    index = {id(s): i for i, s in enumerate(plan.specs)}
 
     base = plan.grouped(df, *plan.aggs)
     base_specs = [s for s in plan.specs
                   if s.metric_alias is None or s.metric_alias.startswith(("_m", "_rows"))]
-    entries = [_outcome(s, F.col("_rows")) for s in base_specs]
+    entries = [_outcome(index[id(s)], s, F.col("_rows")) for s in base_specs]
     array = F.array(*entries) if entries else F.array().cast(_OUTCOME_TYPE)
     out = base.select(*key_cols, F.inline(array))
     for alias, branch in plan.branches.values():
@@ -356,13 +346,23 @@ def verify_rules(df: DataFrame, rules: list[Rule],
             branch = base.select(*key_cols, "_rows").join(branch, keys, "left")
         else:
             branch = branch.withColumn("_rows", F.lit(None).cast("bigint"))
-        part = branch.select(*key_cols,
-                             F.inline(F.array(*[_outcome(s, F.col("_rows")) for s in specs])))
+        part = branch.select(*key_cols, F.inline(F.array(
+            *[_outcome(index[id(s)], s, F.col("_rows")) for s in specs])))
         out = out.unionByName(part)
     if plan.branches and not keys:
         # The outcome list is one row per constraint, so this window is tiny.
         out = out.withColumn("rows", F.max("rows").over(Window.partitionBy(F.lit(0))))
-    return out
+    meta = df.sparkSession.createDataFrame(
+        [(i, s.rule.rule_id, s.constraint, s.rule_type, s.column_label, s.metric_name,
+          s.rule.level, s.fixed_message) for i, s in enumerate(plan.specs)], _SPEC_SCHEMA)
+    out = out.join(F.broadcast(meta), "_i")
+    status = F.when(F.col("_ok"), F.lit(SUCCESS)).otherwise(F.lit(FAILURE))
+    message = F.coalesce(F.col("_fixed"), F.when(F.col("_ok"), F.lit("")).otherwise(F.concat(
+        F.lit("Value: "), F.coalesce(F.col("metric_value").cast("string"), F.lit("null")),
+        F.lit(" does not meet the constraint requirement!"))))
+    return out.select(*key_cols, "rule_id", "constraint", "rule_type", "column_name",
+                      "metric_name", "metric_value", status.alias("status"),
+                      message.alias("message"), "level", "rows")
 
 
 def check_outcomes(specs: list[tuple[DataFrame, Rule]],
