@@ -75,13 +75,18 @@ def _run_in_two_arrivals(spark: SparkSession, table: DataFrame, build, sink,
     return root
 
 
-def _latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+def _latest_snapshot(spark: SparkSession, root: str, empty: DataFrame) -> DataFrame:
+    """The newest complete snapshot, or ``empty`` when no batch ran."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{root}/snapshots")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return empty
     ids = [int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(path)
            if s.getPath().getName().startswith("batch=")
            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    if not ids:
+        return empty
     return spark.read.parquet(f"{root}/snapshots/batch={max(ids)}")
 
 
@@ -132,7 +137,7 @@ def stream_batch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Warehouse(spark, data_dir).read("fact_sales")
     root = _run_in_two_arrivals(spark, table, day_validation_counts, _snapshot_sink,
                                 "stream-validation")
-    counts = _latest_snapshot(spark, root)
+    counts = _latest_snapshot(spark, root, day_validation_counts(table.limit(0)))
     results = day_constraints(counts)
     results.write.parquet(f"{root}/results")
     return spark.read.parquet(f"{root}/results")
@@ -177,7 +182,8 @@ def stream_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = list(table.columns)
     root = _run_in_two_arrivals(spark, table, day_profile_aggregates(columns), _snapshot_sink,
                                 "stream-profile")
-    metrics = day_profile_rows(_latest_snapshot(spark, root), columns)
+    build = day_profile_aggregates(columns)
+    metrics = day_profile_rows(_latest_snapshot(spark, root, build(table.limit(0))), columns)
     metrics.write.mode("append").parquet(f"{root}/day_metrics_history")
     return spark.read.parquet(f"{root}/day_metrics_history")
 
@@ -224,12 +230,11 @@ def stream_quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         return quarantine_reasons(rows, keys)
     build.mode = "append"
     root = _run_in_two_arrivals(spark, table, build, _split_sink, "stream-quarantine")
+    shape = quarantine_reasons(table.limit(0), keys)
     clean = (spark.read.parquet(f"{root}/clean") if path_exists(spark, f"{root}/clean")
-             else None)
-    quarantined = spark.read.parquet(f"{root}/quarantine") \
-        .select("sale_id", F.lit(True).alias("quarantined"), "reasons")
-    out = quarantined
-    if clean is not None:
-        out = clean.select("sale_id", F.lit(False).alias("quarantined"),
-                           F.array().cast("array<string>").alias("reasons")).unionByName(out)
-    return out
+             else shape.drop("reasons", "quarantined"))
+    quarantined = (spark.read.parquet(f"{root}/quarantine")
+                   if path_exists(spark, f"{root}/quarantine") else shape)
+    return clean.select("sale_id", F.lit(False).alias("quarantined"),
+                        F.array().cast("array<string>").alias("reasons")).unionByName(
+        quarantined.select("sale_id", F.lit(True).alias("quarantined"), "reasons"))

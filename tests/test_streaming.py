@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -34,3 +35,14 @@ def test_quarantine_keeps_every_row_once(spark, sf001):
     expected = sales_stream.quarantine_reasons(fact, keys).select("sale_id", "quarantined",
                                                                    "reasons")
     assert Counter(map(str, out.collect())) == Counter(map(str, expected.collect()))
+
+
+def test_streams_on_an_empty_table(spark, data_root, tmp_path):
+    sample = os.path.join(data_root, "sf0.001")
+    for name in ("fact_sales", "dim_customers"):
+        spark.read.parquet(f"{sample}/{name}.parquet").limit(0) \
+            .write.parquet(str(tmp_path / f"{name}.parquet"))
+    folder = str(tmp_path)
+    assert sales_stream.stream_batch_validation(spark, folder).count() == 0
+    assert sales_stream.stream_daily_profile(spark, folder).count() == 0
+    assert sales_stream.stream_quarantine_bad_rows(spark, folder).count() == 0
