@@ -225,11 +225,11 @@ def _write_outcomes(spark: SparkSession, wh: Warehouse, works: list[ValidationWo
     bad.write.parquet(bad_staging)
     staged_bad = spark.read.parquet(bad_staging)
 
-    wh.append(S.T_RESULTS, staged.select(
+    wh.append_new(S.T_RESULTS, staged.select(
         "run_id", F.col("constraint").alias("rule_id"), "rule_type", "column_name", "status",
         "message", "metric_name", "metric_value",
         F.lit(finished_at).cast("timestamp").alias("created_at")))
-    wh.append(S.T_BAD_ROWS, staged_bad.select(*S.BAD_ROWS.fieldNames()))
+    wh.append_new(S.T_BAD_ROWS, staged_bad.select(*S.BAD_ROWS.fieldNames()))
 
     summary = {r["run_id"]: r for r in staged.groupBy("run_id").agg(
         F.max("rows").alias("rows"),
@@ -248,7 +248,9 @@ def _write_outcomes(spark: SparkSession, wh: Warehouse, works: list[ValidationWo
                           status, int(rows), int(failed),
                           f"batch {day}: {failed} failed constraints, "
                           f"{violations.get(rid) or 0} rule violations"))
-    wh.append(S.T_RUNS, _run_rows(spark, final))
+    finished = (wh.read(S.T_RUNS).where(F.upper(F.trim("status")) != "RUNNING")
+                .select("run_id").distinct())
+    wh.append(S.T_RUNS, _run_rows(spark, final).join(finished, "run_id", "left_anti"))
     statuses = spark.createDataFrame([(f[0], f[6]) for f in final],
                                      "run_id string, run_status string")
     return staged.join(F.broadcast(statuses), "run_id")

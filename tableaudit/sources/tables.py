@@ -85,6 +85,15 @@ class Warehouse:
         self._schemas.setdefault(name, df.schema)
 
 
+    def append_new(self, name: str, df: DataFrame, key: str = "run_id") -> None:
+        """Append only rows whose ``key`` value the table does not hold yet, so
+        a job restarted after a partial write never stores a run twice."""
+        if self.exists(name):
+            have = self.read(name).select(key).distinct()
+            df = df.join(have, key, "left_anti")
+        self.append(name, df)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One named table of a warehouse folder."""
     return Warehouse(spark, data_dir).read(name)

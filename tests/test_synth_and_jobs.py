@@ -109,3 +109,22 @@ def test_missing_dataset_writes_nothing(spark, sf001):
     assert pipeline.validate_dataset_batch(spark, wh, "NO_SUCH", "2025-06-15") is None
     assert not wh.exists("dq_runs") or wh.read("dq_runs").count() == \
         spark.read.parquet(f"{sf001}/dq_runs.parquet").count()
+
+
+def test_redo_after_a_partial_write_stores_each_row_once(spark, sf001):
+    wh = pipeline.open_warehouse(spark, sf001)
+    stopped = pipeline.stopped_validations(wh.read("dq_runs")).orderBy("run_id").first()
+    d = next(x for x in pipeline.registry(wh) if x.name == stopped["dataset_name"]
+             and wh.exists(x.object_name))
+    snap = pipeline.CatalogSnapshot(wh)
+    work = pipeline.ValidationWork(d, snap.chosen[d.name], snap.ruleset_rules(snap.chosen[d.name]),
+                                   [(stopped["run_id"], stopped["batch_date"],
+                                     stopped["started_at"])])
+    parents = pipeline.parent_resolver(wh, snap.datasets)
+    first = pipeline.run_validations(spark, wh, [work], pipeline.now_utc(), parents, False).count()
+    pipeline.run_validations(spark, wh, [work], pipeline.now_utc(), parents, False).count()
+    results = spark.read.parquet(wh.write_path("dq_constraint_results")) \
+        .where(F.col("run_id") == stopped["run_id"])
+    assert results.count() == first
+    runs = spark.read.parquet(wh.write_path("dq_runs")).where(F.col("run_id") == stopped["run_id"])
+    assert runs.count() == 1
