@@ -724,3 +724,60 @@ def daily_increment(spark: SparkSession, data_dir: str, batch_date: str = "2026-
         rows.append((t, r[0], r[1], r[2]))
     return spark.createDataFrame(rows, "table_name string, rows_added bigint, first_key bigint, "
                                        "last_key bigint")
+
+
+# ---------------------------------------------------------------- sources and sinks
+
+def scan_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active registered dataset whose table exists, scanned: its row
+    and column counts. Unknown tables are skipped."""
+    wh = _wh(spark, data_dir)
+    parts = []
+    for d in pipeline.registry(wh):
+        if not wh.exists(d.object_name):
+            continue
+        table = wh.read(d.object_name)
+        parts.append(table.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(d.name).alias("dataset_name"), F.lit(d.object_name).alias("object_name"),
+            F.col("rows").cast("bigint"), F.lit(len(table.columns)).cast("bigint")
+            .alias("columns")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def append_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append a fresh FACT_SALES profile to a metric history partitioned by
+    dataset, then read that dataset's history back (partition-pruned)."""
+    _utc(spark)
+    folder = new_folder(spark, "metric-history")
+    metrics = profile.profile_table(_t(spark, data_dir, "fact_sales"), ["FACT_SALES"],
+                                    DEFAULT_RUN_TS)
+    from ..sources.tables import append_results as write
+    write(metrics, folder, partition_by=["dataset_name"])
+    return scan_history(spark, folder, S.PROFILING_METRICS, "FACT_SALES") \
+        .select("dataset_name", "column_name", "metric_name", "metric_value", "run_ts")
+
+
+def generate_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated customer, product and store tables sized for a sales table as
+    large as fact_sales: rows and key range of each."""
+    _utc(spark)
+    n = _t(spark, data_dir, "fact_sales").count()
+    dims = synth.generate_dimensions(spark, n, 42)
+    parts = [df.agg(F.count(F.lit(1)).alias("rows"), F.min(STAR_KEYS[name]).alias("first_key"),
+                    F.max(STAR_KEYS[name]).alias("last_key"))
+             .select(F.lit(name).alias("table_name"), "rows", "first_key", "last_key")
+             for name, df in dims.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def generate_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A generated, fault-free sales table as large as fact_sales."""
+    _utc(spark)
+    n = _t(spark, data_dir, "fact_sales").count()
+    return synth.generate_star(spark, n, 42, with_faults=False)["fact_sales"]
