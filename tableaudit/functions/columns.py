@@ -37,10 +37,6 @@ def field_type(df: DataFrame, name: str) -> DataType:
     return df.schema[name].dataType
 
 
-def is_numeric(dtype: DataType) -> bool:
-    return isinstance(dtype, NumericType)
-
-
 def as_double(df: DataFrame, name: str) -> Column:
     """A column as double; text that does not parse becomes NULL."""
     dtype = field_type(df, name)
@@ -103,8 +99,3 @@ def unit_draw(seed: int, salt: str, key: Column) -> Column:
     """
     text = F.concat(F.lit(f"{seed}:{salt}:"), key.cast("string"))
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long") / F.lit(4294967296.0)
-
-
-def nan_safe_round(c: Column, digits: int) -> Column:
-    """Half-up rounding (``round``) that leaves NaN as NaN."""
-    return F.when(F.isnan(c), c).otherwise(F.round(c, digits))

@@ -39,10 +39,6 @@ SUPPORTED_TYPES = sorted(set(RULE_TYPE_ALIASES.values()))
 LEVEL_ALIASES = {"error": "ERROR", "warn": "WARNING", "warning": "WARNING", "info": "INFO"}
 DEFAULT_LEVEL = "WARNING"
 
-# Types whose violations are single rows (they get bad-row samples).
-ROW_LEVEL_TYPES = ("COMPLETENESS", "UNIQUENESS", "RANGE", "MIN_VALUE", "MAX_VALUE", "PATTERN",
-                   "DOMAIN", "NON_NEGATIVE", "GREATER_OR_EQUAL", "LESS_OR_EQUAL", "FOREIGN_KEY")
-
 
 def normalized_type(raw: Column) -> Column:
     """The normalized rule type, or NULL when unknown or missing."""
@@ -67,9 +63,3 @@ def python_type(raw: str | None) -> str | None:
     if raw is None:
         return None
     return RULE_TYPE_ALIASES.get(raw.strip().lower())
-
-
-def python_level(raw: str | None) -> str:
-    if raw is None:
-        return DEFAULT_LEVEL
-    return LEVEL_ALIASES.get(raw.strip().lower(), DEFAULT_LEVEL)

@@ -44,9 +44,6 @@ METRIC_NAMES = {
     "FOREIGN_KEY": "ReferentialIntegrity",
 }
 
-OUTCOME_COLUMNS = ["rule_id", "constraint", "rule_type", "column_name", "metric_name",
-                   "metric_value", "status", "message", "level"]
-
 
 @dataclass(frozen=True)
 class Rule:

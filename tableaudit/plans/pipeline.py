@@ -25,7 +25,6 @@ from ..functions.columns import qcol, resolve_column
 from ..operators.catalog import (chosen_rulesets, dedupe_content, default_ruleset_merge, floor2,
                                  missing_default_rulesets, normalize_rules)
 from ..operators.checks import Rule, rules_from_rows, verify_rules
-from ..operators.history import current_runs
 from ..operators.profile import profile_columns, profile_distinct_exact, profile_table
 from ..operators.transforms import utc_date, utc_day_bounds
 from ..operators.violations import bad_rows_capture
@@ -677,7 +676,3 @@ def import_rule_suite(spark: SparkSession, wh: Warehouse, incoming: DataFrame,
         .parquet(wh.write_path("dq_rules_clean"))
     return kept.select("rule_id", "ruleset_id", "dataset_name", "rule_type", "column_name",
                        "level", "threshold", "min_value", "max_value", "allowed_values", "params")
-
-
-def current_run_rows(wh: Warehouse) -> DataFrame:
-    return current_runs(wh.read(S.T_RUNS))
