@@ -130,3 +130,18 @@ def test_redo_after_a_partial_write_stores_each_row_once(spark, sf001):
     assert results.count() == first
     runs = spark.read.parquet(wh.write_path("dq_runs")).where(F.col("run_id") == stopped["run_id"])
     assert runs.count() == 1
+
+
+def test_refine_rules_on_datasets_with_failures(spark, sf001):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in ("dq_runs", "dq_constraint_results", "dq_rules"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{sf001}/{name}.parquet'")
+    total = 0
+    for dataset in ("DIM_OLD", "RETURNS_DAILY", "INVENTORY_SNAPSHOT", "DIM_CUSTOMERS"):
+        sql = reference_sql()["refine_rules"].replace("'FACT_SALES'", f"'{dataset}'")
+        want = Counter(tuple(r) for r in con.sql(sql).fetchall())
+        got = Counter(tuple(r) for r in queries.refine_rules(spark, sf001, dataset).collect())
+        assert got == want, dataset
+        total += sum(want.values())
+    assert total > 0
