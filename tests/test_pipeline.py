@@ -64,3 +64,19 @@ def test_import_keeps_one_rule_per_content(spark, sf001):
     assert kept.where(F.col("rule_type").isNull()).count() == 0
     rejected = spark.read.parquet(wh.write_path("dq_rules_rejected"))
     assert rejected.count() > 0
+
+
+def test_refine_until_pass_loosens_failing_rules_once(spark):
+    df = spark.createDataFrame([(1, 5.0), (2, None), (3, -2.0), (4, 50.0)], "id long, v double")
+    rules = [Rule("c", "COMPLETENESS", "v", threshold=1.0),
+             Rule("r", "RANGE", "v", min_value=0.0, max_value=100.0),
+             Rule("u", "UNIQUENESS", "id"), Rule("m", "MAX_VALUE", "v", max_value=10.0),
+             Rule("d", "DOMAIN", "v", allowed_values=("5.0",))]
+    out = {r["constraint"]: r for r in pipeline.refine_until_pass(spark, df, rules).collect()}
+    assert out["c"]["status"] == "Success" and out["c"]["rounds"] == 1
+    assert out["c"]["threshold"] == 0.75
+    assert out["r_min"]["status"] == "Success" and out["r_min"]["min_value"] == -2.0
+    assert out["r_min"]["rounds"] == 1 and out["r_max"]["rounds"] == 0
+    assert out["m"]["max_value"] == 50.0 and out["m"]["status"] == "Success"
+    assert out["u"]["rounds"] == 0 and out["u"]["status"] == "Success"
+    assert out["d"]["status"] == "Failure" and out["d"]["rounds"] == 0
