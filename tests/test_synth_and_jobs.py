@@ -67,7 +67,8 @@ def test_query_matches_reference_sql(spark, sf001, name):
     for f in os.listdir(sf001):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{sf001}/{f}'")
-    job = getattr(queries, name)
+    renamed = {"verify_rules": queries.verify_rules_job, "scan_history": queries.scan_history_job}
+    job = renamed.get(name) or getattr(queries, name)
     got = job(spark, sf001)
     want = con.sql(reference_sql()[name])
     assert [c.lower() for c in want.columns] == [c.lower() for c in got.columns]
