@@ -17,7 +17,7 @@ from tableaudit.llm.common import text_or_empty
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NO_PAIR = 1 << 62
-_CACHED_PIECES = 300_000
+_CACHED_PIECES = 800_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,8 +40,8 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     size = 1 << (n - 1).bit_length()
     after = list(range(1, n + 2))
     before = list(range(-1, n + 1))
-    tree = [_NO_PAIR] * (2 * size)
     rank = ranks.get
+    tree = [_NO_PAIR] * (2 * size)
     for k in range(n - 1):
         pair = rank(piece[k : k + 2])
         if pair is not None:
@@ -49,21 +49,24 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     for k in range(size - 1, 0, -1):
         left, right = tree[2 * k], tree[2 * k + 1]
         tree[k] = left if left < right else right
-    while tree[1] < _NO_PAIR:
-        at = tree[1] & 0xFFFFFFFFFF
+    while (lowest := tree[1]) != _NO_PAIR:
+        at = lowest & 0xFFFFFFFFFF
         gone = after[at]
-        end = after[gone]
-        after[at] = end
+        end = after[at] = after[gone]
         before[end] = at
-        changed = [(gone, None), (at, rank(piece[at : after[end]]) if end < n else None)]
+        pair = rank(piece[at : after[end]]) if end < n else None
+        first = before[at]
+        changed = ((gone, _NO_PAIR), (at, _NO_PAIR if pair is None else pair << 40 | at))
         if at:
-            changed.append((before[at], rank(piece[before[at] : end])))
-        for k, pair in changed:
-            value = _NO_PAIR if pair is None else pair << 40 | k
+            pair = rank(piece[first:end])
+            changed += ((first, _NO_PAIR if pair is None else pair << 40 | first),)
+        for k, value in changed:
             k += size
+            if tree[k] == value:
+                continue
             tree[k] = value
             while k > 1:
-                value, other = tree[k], tree[k ^ 1]
+                other = tree[k ^ 1]
                 k >>= 1
                 if other < value:
                     value = other

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableaudit.session import checkpoint_dir
+from tableaudit.session import new_folder
 
 #: White space between words: the blank and the control characters tab to carriage return.
 SPACE = r"[\x20\x09-\x0D]"
@@ -90,9 +90,13 @@ def word_hashes(texts: list[bytes]) -> Iterator[np.ndarray]:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """The same rows, stored in the session's shared checkpoint folder: later reads don't compute them anew."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """The same rows, written to the session's shared folder and read again.
+
+    Later reads don't compute them anew, and the planner knows their real size.
+    """
+    path = new_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def text_or_empty(column: str = "text") -> Column:

@@ -40,6 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if links.isEmpty():
             break
         up = cut(links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("up")))
-        labels = cut(labels.join(up, labels["root"] == up["a"], "left").select("id", F.coalesce("up", "root").alias("root")))
+        labels = labels.join(up, labels["root"] == up["a"], "left").select("id", F.coalesce("up", "root").alias("root"))
+    labels = cut(labels)
     least = cut(labels.groupBy("root").agg(F.min("id").alias("component")))
     return labels.join(least, "root").select("id", "component")

@@ -93,11 +93,12 @@ def _sketch_batches(size: int, bands: int, rows: int):
 
 def links_within(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, label: np.ndarray,
                  percent: int) -> Iterator[tuple[int, int]]:
-    """Links that join the sets of one cell: the fewest that keep connected what is similar.
+    """Links (id, smallest id) of the sets of one cell that are similar, directly or through others.
 
     Sets of side 0 are compared with each other; those of side 2 with those of
     side 1. Sets with equal labels are already connected and not compared.
     """
+    part = np.arange(len(sets))
     _, code = np.unique(np.concatenate(sets), return_inverse=True)
     length = np.array([len(s) for s in sets])
     start = np.cumsum(length) - length
@@ -114,8 +115,12 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, labe
         similar = np.flatnonzero(other & (100 * common >= percent * (length + length[k] - common)))
         for j in similar:
             if label[j] != label[k]:
-                yield int(ids[k]), int(ids[j])
+                part[part == part[j]] = part[k]
                 label[label == label[j]] = label[k]
+    for k in np.unique(part[np.bincount(part, minlength=len(part))[part] > 1]):
+        members = ids[part == k]
+        least = members.min()
+        yield from ((int(i), int(least)) for i in members if i != least)
 
 
 def _verify_batches(size: int, percent: int):
@@ -186,8 +191,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     reps = some.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi").select(
         F.col("doc_id").alias("id"), "bands")
     groups = cut(connected_components(_bucket_links(reps)).withColumnRenamed("component", "group"))
-    links = _group_links(texts, sketches, groups, shingle_words, percent, cell_docs, cell_shingles)
-    joined = cut(connected_components(links))
+    joined = cut(_similar_texts(texts, sketches, groups, shingle_words, percent, cell_docs, cell_shingles))
 
     members = sketches.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
     first = F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).otherwise(F.col("doc_id"))
@@ -196,9 +200,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         F.coalesce(F.col("doc_id") == first, F.lit(True)).alias("kept"))
 
 
-def _group_links(texts: DataFrame, sketches: DataFrame, groups: DataFrame, size: int, percent: int,
+def _similar_texts(texts: DataFrame, sketches: DataFrame, groups: DataFrame, size: int, percent: int,
                  cell_docs: int, cell_shingles: int) -> DataFrame:
-    """Verified links that connect each candidate group's similar texts."""
+    """id and component of the texts that are similar to another of their candidate group."""
     sized = groups.join(sketches.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
     ties = [F.min_by("id", F.xxhash64("id", F.lit(k))).alias(f"tie{k}") for k in range(4)]
     totals = cut(sized.groupBy("group").agg(
@@ -214,21 +218,24 @@ def _group_links(texts: DataFrame, sketches: DataFrame, groups: DataFrame, size:
         "id", F.xxhash64("group", "cell").alias("cell"), F.lit(0).alias("side"), F.col("id").alias("label"))
     links = cut(_verified(found, places, size, percent))
     if several.isEmpty():
-        return links
+        return links.toDF("id", "component")
+    large = placed.where("cells > 1").select("id")
+    done = links.join(large, links["a"] == large["id"], "left_anti").toDF("id", "component")
+    links = links.join(large, links["a"] == large["id"], "left_semi")
 
-    parts = connected_components(links)
+    parts = cut(connected_components(links))
     state = cut(placed.where("cells > 1").join(parts, "id", "left").withColumn("label", F.coalesce("component", "id")))
     main = cut(state.groupBy("group", "label").count().groupBy("group").agg(F.max_by("label", "count").alias("main")))
     apart = cut(state.join(main, "group").where("label != main").drop("main"))
     if apart.isEmpty():
-        return links
+        return done.unionByName(parts)
     slots = cut(apart.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / cell_docs).alias("slots")))
     hosts = state.join(slots, "group").select("id", "group", "label", "cell", F.lit(1).alias("side"),
                                               F.explode(F.expr("sequence(0L, slots - 1)")).alias("slot"))
     guests = apart.join(slots, "group").select("id", "group", "label", F.explode(F.expr("sequence(0L, cells - 1)")).alias("cell"),
                                                F.lit(2).alias("side"), F.expr("pmod(xxhash64(id), slots)").alias("slot"))
     places = hosts.unionByName(guests).select("id", F.xxhash64("group", "cell", "slot").alias("cell"), "side", "label")
-    return links.unionByName(_verified(found, places, size, percent))
+    return done.unionByName(connected_components(links.unionByName(_verified(found, places, size, percent))))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:

@@ -88,13 +88,13 @@ def choose_cutoffs(measures: DataFrame, labels: DataFrame, false_rejection: floa
     """
     held = measures.join(labels.where(F.col(good) == 1).select("doc_id").distinct(), "doc_id")
     rejected = [F.array(*(F.count_if(share > c) for c in CUTOFFS[rule])).alias(rule) for rule, share in _shares().items()]
-    counts = held.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), *rejected)
-    strata = counts.agg(F.count(F.lit(1)).alias("strata"))
+    counts = cut(held.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), *rejected))
+    strata = max(1, counts.count())
     cutoffs = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.arrays_zip(
         F.array(*map(F.lit, values)).alias("cutoff"), F.col(rule).alias("k")).alias("tests")) for rule, values in CUTOFFS.items()))).alias("r")
-    tests = counts.crossJoin(F.broadcast(strata)).select("stratum", "n", "strata", cutoffs).select(
-        "stratum", "n", "strata", "r.rule", F.posexplode("r.tests").alias("level", "t"))
-    limit = F.log(F.lit(error) / (len(CUTOFFS) * F.col("strata")))
+    tests = counts.select("stratum", "n", cutoffs).select(
+        "stratum", "n", "r.rule", F.posexplode("r.tests").alias("level", "t"))
+    limit = math.log(error / (len(CUTOFFS) * strata))
     proven = (F.col("t.k") < false_rejection * F.col("n")) & (log_binomial_tail(F.col("n"), F.col("t.k"), false_rejection) <= limit)
     tests = tests.select("stratum", "rule", "level", F.col("t.cutoff").alias("cutoff"), proven.alias("proven"))
     return tests.groupBy("stratum", "rule").agg(
