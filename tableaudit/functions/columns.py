@@ -48,6 +48,19 @@ def as_double(df: DataFrame, name: str) -> Column:
     return c.try_cast("double")
 
 
+def comparable_keys(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> tuple[Column, Column]:
+    """A child and a parent key in a common type: numbers as numbers, and as text only beside a text."""
+    ck, pk = qcol(column), qcol(parent_column)
+    types = (child.schema[column].dataType, parent.schema[parent_column].dataType)
+    if types[0] == types[1]:
+        return ck, pk
+    if all(isinstance(t, IntegralType) for t in types):
+        common = "long"
+    else:
+        common = "double" if all(isinstance(t, NumericType) for t in types) else "string"
+    return ck.cast(common), pk.cast(common)
+
+
 def as_text(df: DataFrame, name: str) -> Column:
     """A column's text form (the form domain and pattern rules compare)."""
     dtype = field_type(df, name)

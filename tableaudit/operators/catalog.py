@@ -216,8 +216,9 @@ def repair_rule_columns(rules: DataFrame, catalog: DataFrame,
 
 
 def floor2(c: Column) -> Column:
-    """A fraction floored to 2 decimals, robust to binary noise (0.29 stays 0.29)."""
-    return F.floor(F.round(c * 100.0, 6)) / 100.0
+    """A fraction floored to 2 decimals: never above it, and 0.29 stays 0.29."""
+    nearest = F.round(c * 100.0) / 100.0
+    return F.when(nearest <= c, nearest).otherwise(F.floor(c * 100.0) / 100.0)
 
 
 def suggest_rules(metrics: DataFrame) -> DataFrame:

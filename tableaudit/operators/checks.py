@@ -16,14 +16,14 @@ example), which lets many batches be validated in one pass.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from typing import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import as_double, as_text, qcol, resolve_column
+from ..functions.columns import as_double, as_text, comparable_keys, qcol, resolve_column
 from ..functions.vocabulary import DEFAULT_LEVEL, python_type
 
 SUCCESS = "Success"
@@ -90,18 +90,13 @@ def _is_nan(x) -> bool:
 
 
 def pattern_is_valid(pattern: str) -> bool:
-    """Whether a regular expression compiles (checked before it reaches a task,
-    so one bad rule fails alone instead of failing the whole scan)."""
+    """Whether a regular expression compiles where the scan will run it, so
+    one bad rule fails alone instead of failing the whole scan."""
     try:
-        re.compile(pattern)
+        SparkSession.active().sql("SELECT rlike('', :pattern)", args={"pattern": pattern}).collect()
         return True
-    except re.error:
-        try:
-            import regex
-            regex.compile(pattern)
-            return True
-        except Exception:
-            return False
+    except PySparkException:
+        return False
 
 
 @dataclass
@@ -157,12 +152,7 @@ class _Plan:
         tag = ("fk", column, id(parent), parent_column)
         if tag not in self.branches:
             alias = f"_f{len(self.branches)}"
-            child_type = self.df.schema[column].dataType
-            parent_type = parent.schema[parent_column].dataType
-            ck = qcol(column)
-            pk = qcol(parent_column)
-            if child_type != parent_type:
-                ck, pk = ck.cast("string"), pk.cast("string")
+            ck, pk = comparable_keys(self.df, column, parent, parent_column)
             # Count child rows per key value first: the join then sees each
             # distinct key once, however skewed the child column is.
             child_keys = (self.df.groupBy(*[qcol(k) for k in self.keys], ck.alias("_ck"))
@@ -190,7 +180,7 @@ def _missing(column: str | None) -> str:
 
 def _plan_rule(plan: _Plan, rule: Rule) -> None:
     df = plan.df
-    cols = [c for c in df.columns if c != "_g"]
+    cols = df.columns
     rtype = rule.normalized_type
     shown_type = rtype if rtype else rule.rule_type
     rid = rule.rule_id

@@ -128,13 +128,7 @@ def _plan_work(spark: SparkSession, wh: Warehouse, work: ValidationWork, finishe
     table = wh.read(d.object_name)
     ts_col = resolve_column(table.columns, BATCH_COLUMNS.get(d.object_name))
     pk = resolve_column(table.columns, d.primary_key)
-    if ts_col is not None and len(runs) == 1:
-        start, end = utc_day_bounds(runs[0][1])
-        data = _keep(table.where((qcol(ts_col) >= start) & (qcol(ts_col) < end)), persisted)
-        outcomes = verify_rules(data, rules, parents).withColumn("run_id", F.lit(runs[0][0]))
-        bad = bad_rows_capture(data, pk, rules, dataset=d.name, run_id=runs[0][0],
-                               created_at=finished_at, parents=parents, cap=cap)
-    elif ts_col is not None:
+    if ts_col is not None:
         run_frame = spark.createDataFrame([(rid, day) for rid, day, _ in runs],
                                           "run_id string, _batch date")
         days = sorted({day for _, day, _ in runs})
@@ -145,6 +139,10 @@ def _plan_work(spark: SparkSession, wh: Warehouse, work: ValidationWork, finishe
                      .where(F.col("_batch").isin(days)), persisted)
         outcomes = verify_rules(data, rules, parents, ["_batch"]).join(run_frame, "_batch") \
             .drop("_batch")
+        # a day without rows forms no group, but its run gets every constraint's outcome too
+        idle = run_frame.join(data.select("_batch").distinct(), "_batch", "left_anti").select("run_id")
+        nothing = verify_rules(table.where(F.lit(False)), rules, parents)
+        outcomes = outcomes.unionByName(nothing.crossJoin(F.broadcast(idle)))
         bad = bad_rows_capture(data, pk, rules, dataset=d.name, run_id="",
                                created_at=finished_at, parents=parents, cap=cap,
                                group_cols=["_batch"])
@@ -652,7 +650,9 @@ def merge_into_default_rulesets(spark: SparkSession, wh: Warehouse,
     added.write.parquet(staging)
     added = spark.read.parquet(staging)
     wh.append(S.T_RULESETS, missing_default_rulesets(wh.read(S.T_RULESETS), added, run_ts))
-    wh.append(S.T_RULES, _raw_rule_rows(added, run_ts))
+    # the source ruleset still holds the rule under its own id, so the copy gets another
+    copies = added.withColumn("rule_id", F.concat_ws("@", "rule_id", "ruleset_id"))
+    wh.append(S.T_RULES, _raw_rule_rows(copies, run_ts))
     return added
 
 

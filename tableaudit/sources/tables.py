@@ -144,6 +144,8 @@ def export_csv(df: DataFrame, path: str) -> None:
      .option("emptyValue", '""')
      .option("escape", '"')
      .option("quoteAll", False)
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .option("dateFormat", "yyyy-MM-dd")
      .csv(path))
