@@ -39,7 +39,7 @@ class Grammar:
     """
 
     terms: dict[str, float]
-    negated: float = 0.3
+    negated: float = 0.05
     reported: float = 0.5
     targeted: float = 1.5
     threat: float = 0.8

@@ -11,7 +11,8 @@ def test_measures_count_repeated_runs_lines_and_symbols(documents, odd_texts):
     rows = {r["doc_id"]: r for r in quality.measure_texts(documents([text, *odd_texts])).collect()}
     first = rows[1]
     assert (first["n_words"], first["word_chars"], first["n_symbols"], first["n_dup_lines"]) == (19, 20, 2, 1)
-    assert first["n_repeat_words"] == 15 and rows[2]["n_words"] == 0
+    # all words lie in a repeated run but the x and the last one
+    assert first["n_repeat_words"] == 17 and rows[2]["n_words"] == 0
     assert rows[9]["n_repeat_words"] == 40_000
 
 
