@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from tableaudit.llm.common import text_or_empty
 #: The split pattern that belongs to the byte-level vocabularies of this family.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_NO_PAIR = 1 << 62
+_CHILDREN = 16
+_UNRANKED = 1 << 24
 _CACHED_PIECES = 800_000
 
 
@@ -26,58 +29,52 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     """Token ids of one piece of text.
 
     A segment tree over the byte positions holds, for every part that is left, the
-    rank of its pair with the next part; its root is the leftmost of the lowest
+    rank of its pair with the next part; its top gives the leftmost of the lowest
     pairs. A merge changes the leaves of the merged pair and of the part before it,
-    so a piece of n bytes takes n * log(n) steps, however long it is.
+    so a piece of n bytes takes n * log(n) steps, however long it is. Nodes have up
+    to 16 children, so that the usual short piece is one node.
     """
     if piece in ranks:
-        return [ranks[piece]]
+        return (ranks[piece],)
     n = len(piece)
-    size = 1 << (n - 1).bit_length()
     after = list(range(1, n + 2))
     before = list(range(-1, n + 1))
     rank = ranks.get
-    tree = [_NO_PAIR] * (2 * size)
-    for k in range(n - 1):
-        pair = rank(piece[k : k + 2])
-        if pair is not None:
-            tree[size + k] = pair << 40 | k
-    for k in range(size - 1, 0, -1):
-        left, right = tree[2 * k], tree[2 * k + 1]
-        tree[k] = left if left < right else right
-    while (lowest := tree[1]) != _NO_PAIR:
-        at = lowest & 0xFFFFFFFFFF
+    # a leaf is rank * n + position; parts that can't merge rank behind all tokens
+    last = _UNRANKED
+    no_pair = last * n
+    leaves = [rank(piece[k : k + 2], last) * n + k for k in range(n - 1)]
+    leaves.append(no_pair)
+    levels = [leaves]
+    while len(levels[-1]) > _CHILDREN:
+        below = levels[-1]
+        levels.append([min(below[k : k + _CHILDREN]) for k in range(0, len(below), _CHILDREN)])
+    top, inner = levels[-1], list(zip(levels, levels[1:]))
+    while (lowest := min(top)) < no_pair:
+        at = lowest % n
         gone = after[at]
         end = after[at] = after[gone]
         before[end] = at
-        pair = rank(piece[at : after[end]]) if end < n else None
-        first = before[at]
-        changed = ((gone, _NO_PAIR), (at, _NO_PAIR if pair is None else pair << 40 | at))
+        leaves[gone] = no_pair
+        leaves[at] = rank(piece[at : after[end]], last) * n + at if end < n else no_pair
+        first = before[at] if at else 0
         if at:
-            pair = rank(piece[first:end])
-            changed += ((first, _NO_PAIR if pair is None else pair << 40 | first),)
-        for k, value in changed:
-            k += size
-            if tree[k] == value:
-                continue
-            tree[k] = value
-            while k > 1:
-                other = tree[k ^ 1]
-                k >>= 1
-                if other < value:
-                    value = other
-                if tree[k] == value:
-                    break
-                tree[k] = value
+            leaves[first] = rank(piece[first:end], last) * n + first
+        if inner:
+            changed = {first, at, gone}
+            for below, above in inner:
+                changed = {k // _CHILDREN for k in changed}
+                for k in changed:
+                    above[k] = min(below[k * _CHILDREN : (k + 1) * _CHILDREN])
     out, at = [], 0
     while at < n:
         out.append(ranks[piece[at : after[at]]])
         at = after[at]
-    return out
+    return tuple(out)
 
 
 class Encoder:
@@ -101,6 +98,12 @@ class Encoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def _encoder(shared: Broadcast) -> Encoder:
+    """The encoder of a vocabulary; the tasks that one Python worker runs share its remembered pieces."""
+    return Encoder(shared.value)
+
+
 def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, values)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values), kind))
@@ -114,7 +117,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(shared.value)
+        encode = _encoder(shared)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -134,7 +137,9 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [b"".join(map(token, ids or ())) for ids in part.column("ids").to_pylist()]
+                lists = part.column("ids")
+                ids, ends = lists.flatten().to_numpy().tolist(), np.cumsum(lists.value_lengths().fill_null(0)).tolist()
+                texts = [b"".join(map(token, ids[a:b])) for a, b in zip([0, *ends], ends)]
                 yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": part.column("ids"), "decoded": pa.array(texts, pa.binary())})
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
