@@ -65,14 +65,17 @@ def document_rates(members: DataFrame, domains: list[str], weights: dict[str, fl
     share = [max(0.0, weights.get(d, 0.0)) for d in domains]
     budget = min((n / w for n, w in zip(now, share) if w and n), default=0.0)
     target = [w * budget for w in share]
-    rate = "1D"
-    for _ in range(steps):
-        sums = members.agg(*(F.expr(f"sum(n_tokens * p{k} * ({rate}))").alias(f"t{k}") for k in names)).first()
+    members = members.withColumn("rate", F.lit(1.0))
+    for step in range(1, steps + 1):
+        sums = members.agg(*(F.expr(f"sum(n_tokens * p{k} * rate)").alias(f"t{k}") for k in names)).first()
         surplus = [((sums[k] or 0.0) - target[k]) / now[k] if now[k] else 0.0 for k in names]
         if max(map(abs, surplus), default=0.0) < tolerance:
             break
-        rate = f"greatest(0D, {rate} - ({' + '.join(f'p{k} * {s!r}D' for k, s in zip(names, surplus))}))"
-    return members.withColumn("rate", F.expr(rate))
+        members = members.withColumn("rate", F.expr(f"greatest(0D, rate - ({' + '.join(f'p{k} * {s!r}D' for k, s in zip(names, surplus))}))"))
+        if step % 5 == 0:
+            # the expression would grow with every step
+            members = cut(members)
+    return cut(members)
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], seed: int = 0, **options) -> DataFrame:
