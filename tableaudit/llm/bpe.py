@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,9 +19,15 @@ from tableaudit.llm.common import text_or_empty
 #: The split pattern that belongs to the byte-level vocabularies of this family.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A blank before a printable ASCII character always begins a piece, so texts may be cut there first.
+_CHUNKS = re.compile(" (?=[!-~])").split
+
 _CHILDREN = 16
 _UNRANKED = 1 << 24
-_CACHED_PIECES = 800_000
+_SHORT = 64
+_KNOWN_CHUNKS = 800_000
+#: Characters of the texts that are encoded together.
+_GROUP = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -77,30 +84,115 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     return tuple(out)
 
 
+class ShortPieces:
+    """Merges many pieces of up to 62 bytes at once, one merge per piece and turn.
+
+    A piece is a column, and its tree has one node: the column's minimum is the leftmost
+    of its lowest pairs. A merge changes the leaves of the merged pair and of the part
+    before it. Rows 0 and n + 1 of a column mark the ends of a piece of n bytes.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = {}
+        for token, rank in ranks.items():
+            for k in range(1, len(token)):
+                left, right = ranks.get(token[:k]), ranks.get(token[k:])
+                if left is not None and right is not None:
+                    pairs[left << 32 | right] = rank
+        self.keys = np.array(sorted(pairs), np.int64)
+        self.ranks = np.array([*map(pairs.get, self.keys.tolist()), _UNRANKED], np.int64)
+        self.byte_ids = np.array([ranks[bytes([k])] for k in range(256)], np.int64)
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the token that two neighbours make; _UNRANKED if they make none."""
+        key = left << 32 | right
+        at = np.searchsorted(self.keys, key)
+        return np.where(self.keys.take(at, mode="clip") == key, self.ranks[at], _UNRANKED)
+
+    def __call__(self, pieces: list[bytes]) -> list[bytes]:
+        """The token ids of each piece, as the bytes of 32-bit integers."""
+        n = len(pieces)
+        length = np.array(list(map(len, pieces)))
+        rows = int(length.max()) + 2
+        inside = np.arange(rows - 2) < length[:, None]
+        ids = np.full((n, rows), _UNRANKED)
+        ids[:, 1:-1][inside] = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
+        ids = np.ascontiguousarray(ids.T)
+        position = np.arange(rows)[:, None]
+        leaves = np.full((rows, n), _UNRANKED * _SHORT)
+        leaves[:-1] = self._rank(ids[:-1], ids[1:]) * _SHORT + position[:-1]
+        after, before = np.repeat(position + 1, n, axis=1), np.repeat(position - 1, n, axis=1)
+        part = ids < _UNRANKED
+        column = np.arange(n)
+        while len(column):
+            lowest = leaves[:, column].min(axis=0) if len(column) < n else leaves.min(axis=0)
+            open_ = lowest < _UNRANKED * _SHORT
+            column, lowest = column[open_], lowest[open_]
+            at = lowest % _SHORT
+            gone = after[at, column]
+            end, first = after[gone, column], before[at, column]
+            after[at, column], before[end, column] = end, at
+            part[gone, column] = False
+            leaves[gone, column] = _UNRANKED * _SHORT
+            made = ids[at, column] = lowest // _SHORT
+            leaves[at, column] = self._rank(made, ids[end, column]) * _SHORT + at
+            leaves[first, column] = self._rank(ids[first, column], made) * _SHORT + first
+        found = ids.T[part.T].astype(np.int32).tobytes()
+        ends = (4 * np.cumsum(part.sum(axis=0))).tolist()
+        return [found[a:b] for a, b in zip([0, *ends], ends)]
+
+
 class Encoder:
-    """Encodes texts and remembers the pieces that it met last."""
+    """Encodes texts and remembers the words that it met last."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.split, self.known = ranks, regex.compile(SPLIT).findall, {}
-
-    def __call__(self, text: str) -> list[int]:
-        out: list[int] = []
-        known = self.known
-        for piece in self.split(text):
-            ids = known.get(piece)
-            if ids is None:
-                if len(known) >= _CACHED_PIECES:
-                    known.clear()
-                ids = merge_piece(piece.encode(), self.ranks)
-                if len(piece) < 64:
-                    known[piece] = ids
-            out += ids
+        self.ranks, self.short, self.split, self.known = ranks, ShortPieces(ranks), regex.compile(SPLIT).findall, {}
+
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        pieces = [[p.encode() for p in self.split(chunk)] for chunk in chunks]
+        ids: dict[bytes, bytes] = {}
+        # pieces of like length share a table, which then has few empty cells
+        short = sorted({p for some in pieces for p in some if len(p) < _SHORT - 1}, key=len)
+        for at in range(0, len(short), 4096):
+            some = short[at : at + 4096]
+            ids.update(zip(some, self.short(some)))
+        for piece in {p for some in pieces for p in some if len(p) >= _SHORT - 1}:
+            ids[piece] = np.array(merge_piece(piece, self.ranks), np.int32).tobytes()
+        return [b"".join(map(ids.__getitem__, some)) for some in pieces]
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        cut = [_CHUNKS(text) for text in texts]
+        heads = self._encode_chunks([chunks.pop(0) for chunks in cut])
+        if len(self.known) >= _KNOWN_CHUNKS:
+            self.known = {}
+        new = list(set().union(*cut).difference(self.known))
+        found = dict(zip(new, self._encode_chunks([" " + chunk for chunk in new])))
+        long = {chunk: found[chunk] for chunk in new if len(chunk) > _SHORT}
+        self.known.update(found)
+        out = [np.frombuffer(head + b"".join(map(self.known.__getitem__, chunks)), np.int32) for head, chunks in zip(heads, cut)]
+        for chunk in long:
+            del self.known[chunk]
         return out
 
 
+def _groups(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in order, in groups of _GROUP characters or one text."""
+    group: list[str] = []
+    size = 0
+    for text in texts:
+        if group and size + len(text) > _GROUP:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
+
+
 @lru_cache(maxsize=1)
 def _encoder(shared: Broadcast) -> Encoder:
-    """The encoder of a vocabulary; the tasks that one Python worker runs share its remembered pieces."""
+    """The encoder of a vocabulary; the tasks that one Python worker runs share its remembered words."""
     return Encoder(shared.value)
 
 
@@ -121,7 +213,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = [np.array(encode(text), np.int32) for text in part.column("text").to_pylist()]
+                ids = [x for group in _groups(part.column("text").to_pylist()) for x in encode(group)]
                 yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": _lists(ids, pa.int32())})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
