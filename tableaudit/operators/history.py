@@ -109,11 +109,10 @@ def latest_run_report(runs: DataFrame, results: DataFrame,
                 .agg(F.max_by(F.struct("started_at", "total_rows"),
                               F.struct("finished_at", status)).alias("r"))
                 .select("run_id", "r.started_at", "r.total_rows"))
-    res = results.dropDuplicates()
-    with_results = finished.join(res.select("run_id").distinct(), "run_id", "left_semi")
+    with_results = finished.join(results.select("run_id").distinct(), "run_id", "left_semi")
     chosen = (with_results.orderBy(F.col("started_at").desc_nulls_last(), F.col("run_id").desc())
               .limit(1))
-    rows = res.join(F.broadcast(chosen), "run_id")
+    rows = results.join(F.broadcast(chosen), "run_id").dropDuplicates()
     totals = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("total_checks"),
                                         F.count_if(~_failed(F.col("status"))).alias("passed"))
     out = rows.join(totals, "run_id")
@@ -243,7 +242,7 @@ def latest_run_bad_rows(runs: DataFrame, bad_rows: DataFrame, text: str = "sales
 def rule_failure_summary(runs: DataFrame, results: DataFrame) -> DataFrame:
     """Result counts per rule, type, column and status in each dataset's newest run."""
     latest = latest_run(runs, results).select("dataset_name", "run_id")
-    res = results.dropDuplicates().join(latest, "run_id")
+    res = results.join(latest, "run_id").dropDuplicates()
     return (res.groupBy("dataset_name", "run_id", "rule_id", "rule_type", "column_name", "status")
             .agg(F.count(F.lit(1)).alias("results")))
 

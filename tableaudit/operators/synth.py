@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import unit_draw
@@ -275,13 +275,20 @@ def generate_star(spark: SparkSession, n_sales: int, seed: int = 42,
     return {**dims, "fact_sales": fact}
 
 
-def indexed_keys(df: DataFrame, key: str) -> DataFrame:
+def indexed_keys(df: DataFrame, key: str, bucket_keys: int = 100_000) -> DataFrame:
     """Distinct non-null keys numbered 0..n-1 (``_i``), for drawing a key
-    uniformly by joining on a drawn index. Numbering is zipWithIndex over
-    the sorted distinct keys, which counts each partition in parallel."""
-    keys = df.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key)
-    indexed = keys.rdd.zipWithIndex().map(lambda r: (r[0][0], r[1]))
-    return df.sparkSession.createDataFrame(indexed, f"{key} long, _i long")
+    uniformly by joining on a drawn index. Keys are numbered within hashed
+    buckets of about ``bucket_keys``; only the buckets' sizes are summed in
+    one place and sent to all tasks."""
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
+    buckets = keys.count() // bucket_keys + 1
+    placed = keys.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    sizes = placed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    starts = sizes.select("_bucket", (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size"))
+                          .alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
+    return (placed.withColumn("_n", within).join(F.broadcast(starts), "_bucket")
+            .select(key, (F.col("_start") + F.col("_n") - 1).alias("_i")))
 
 
 def daily_increment(spark: SparkSession, tables: dict[str, DataFrame], batch_date: str,

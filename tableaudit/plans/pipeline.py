@@ -222,11 +222,12 @@ def _write_outcomes(spark: SparkSession, wh: Warehouse, works: list[ValidationWo
     bad.write.parquet(bad_staging)
     staged_bad = spark.read.parquet(bad_staging)
 
+    run_ids = [rid for w in works for rid, _, _ in w.runs]
     wh.append_new(S.T_RESULTS, staged.select(
         "run_id", F.col("constraint").alias("rule_id"), "rule_type", "column_name", "status",
         "message", "metric_name", "metric_value",
-        F.lit(finished_at).cast("timestamp").alias("created_at")))
-    wh.append_new(S.T_BAD_ROWS, staged_bad.select(*S.BAD_ROWS.fieldNames()))
+        F.lit(finished_at).cast("timestamp").alias("created_at")), run_ids)
+    wh.append_new(S.T_BAD_ROWS, staged_bad.select(*S.BAD_ROWS.fieldNames()), run_ids)
 
     summary = {r["run_id"]: r for r in staged.groupBy("run_id").agg(
         F.max("rows").alias("rows"),

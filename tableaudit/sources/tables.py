@@ -10,6 +10,7 @@ in the next read. The original folder is never written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -84,12 +85,12 @@ class Warehouse:
         self._exists[self.write_path(name)] = True
         self._schemas.setdefault(name, df.schema)
 
-
-    def append_new(self, name: str, df: DataFrame, key: str = "run_id") -> None:
+    def append_new(self, name: str, df: DataFrame, values: list[str], key: str = "run_id") -> None:
         """Append only rows whose ``key`` value the table does not hold yet, so
-        a job restarted after a partial write never stores a run twice."""
+        a job restarted after a partial write never stores a run twice.
+        ``values`` lists the key values in ``df``; only they are looked up."""
         if self.exists(name):
-            have = self.read(name).select(key).distinct()
+            have = self.read(name).where(F.col(key).isin(values)).select(key).distinct()
             df = df.join(have, key, "left_anti")
         self.append(name, df)
 
@@ -117,8 +118,6 @@ def scan_history(spark: SparkSession, path: str, schema: StructType,
     The filters are plain predicates, so Parquet pushdown and partition
     pruning (for a history partitioned by dataset_name) apply.
     """
-    from pyspark.sql import functions as F
-
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path)

@@ -1,97 +1,70 @@
 """The sales table as a stream: per-day validation, per-day profile and a
 quarantine split, with Structured Streaming.
 
-Sales arrive in load order (``ingested_at_ms``) but belong to the UTC day of
+Sales arrive as files of the table's folder but belong to the UTC day of
 their sale time, however late they are loaded, so a day's results must be
 revised when late rows arrive. The day aggregations keep their running
 counts in the streaming state store (one small row per day) and publish the
-whole per-day table each micro-batch (complete mode) as a new snapshot
-folder named by the batch id; a replayed batch rewrites its own folder, so a
-restart never double counts. The quarantine split is stateless and writes
-each micro-batch's clean and quarantined rows to batch-id folders the same
-way.
-
-The jobs stage the table into a landing folder as files in load order,
-stream the first half, then land the second half and restart from the
-checkpoint, so late rows and a restart both happen in every run.
+whole per-day table each micro-batch (complete mode) as a new snapshot. The
+quarantine split is stateless and stores each micro-batch's clean and
+quarantined rows.
+
+Every job takes the folder that holds its checkpoint and results: called again
+with the same folder, it goes on after the last committed files. A micro-batch
+that is replayed stores its result a second time; readers take one complete
+result per micro-batch, so nothing counts twice.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import qcol
 from ..operators.transforms import utc_date
 from ..session import new_folder
-from ..sources.tables import Warehouse, path_exists
+from ..sources.tables import Warehouse
 
 PAYMENT_METHODS = ["CARD", "UPI", "CASH", "WALLET"]
 AMOUNT_MAX = 100000.0
-# Broadcast the lookup's keys in the stream-static join only below this size.
-BROADCAST_KEYS_LIMIT = 5_000_000
-
-
-def stage_landing(df: DataFrame, landing: str, order_col: str = "ingested_at_ms",
-                  files_per_part: int = 4) -> list[str]:
-    """Write the table to ``landing/part=<k>`` folders in load order (two
-    parts split at the median load time), returning the part folders."""
-    median = df.approxQuantile(order_col, [0.5], 0.001)
-    cut = median[0] if median else None
-    early = (F.col(order_col) < F.lit(cut)) | F.col(order_col).isNull() if cut is not None \
-        else F.lit(True)
-    parts = []
-    for k, cond in enumerate([early, ~early]):
-        folder = f"{landing}/part={k}"
-        (df.where(cond).repartitionByRange(files_per_part, order_col)
-         .sortWithinPartitions(order_col).write.parquet(folder))
-        parts.append(folder)
-    return parts
-
-
-def _read_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 2)
-            .option("recursiveFileLookup", "true").parquet(folder))
-
-
-def _run_in_two_arrivals(spark: SparkSession, table: DataFrame, build, sink,
-                         name: str) -> str:
-    """Stream ``table`` through ``build`` (source -> streaming DataFrame) into
-    ``sink`` (foreachBatch function), in two arrivals with a restart from
-    the checkpoint in between. Returns the job's root folder."""
-    root = new_folder(spark, name)
-    staging = f"{root}/staged"
-    parts = stage_landing(table, staging)
-    landing = f"{root}/landing"
-    checkpoint = f"{root}/checkpoint"
-    for k, part in enumerate(parts):
-        spark.read.parquet(part).write.mode("overwrite").parquet(f"{landing}/arrival={k}")
-        stream = build(_read_stream(spark, landing, table.schema))
-        query = (stream.writeStream.foreachBatch(lambda df, bid: sink(df, bid, root))
-                 .outputMode(getattr(build, "mode", "complete"))
-                 .option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-    return root
-
-
-def _latest_snapshot(spark: SparkSession, root: str, empty: DataFrame) -> DataFrame:
-    """The newest complete snapshot, or ``empty`` when no batch ran."""
+# Parts that one customer's sales are dealt to when they meet the customer table.
+CUSTOMER_SALTS = 32
+
+
+def _stream_files(spark: SparkSession, source: str, schema, build: Callable[[DataFrame], DataFrame],
+                  sink: Callable[[DataFrame, int], None], root: str, mode: str = "complete") -> None:
+    """Send the files of ``source`` that the checkpoint in ``root`` doesn't hold yet through
+    ``build`` into ``sink``."""
+    # the lookup also accepts a table that is a single file
+    rows = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source)
+    query = (build(rows).writeStream.foreachBatch(sink).outputMode(mode)
+             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def _store(df: DataFrame, folder: str, batch_id: int) -> None:
+    df.write.parquet(f"{folder}/{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+
+
+def _stored(spark: SparkSession, folder: str) -> list[str]:
+    """One complete result per micro-batch, in order."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{root}/snapshots")
+    path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return empty
-    ids = [int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(path)
-           if s.getPath().getName().startswith("batch=")
-           and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    if not ids:
-        return empty
-    return spark.read.parquet(f"{root}/snapshots/batch={max(ids)}")
+        return []
+    found = {s.getPath().getName().split("-")[0]: s.getPath().toString() for s in fs.listStatus(path)
+             if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))}
+    return [found[k] for k in sorted(found)]
 
 
-def _snapshot_sink(df: DataFrame, batch_id: int, root: str) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/snapshots/batch={batch_id}")
+def _latest_snapshot(spark: SparkSession, folder: str, empty: DataFrame) -> DataFrame:
+    """The newest complete snapshot, or ``empty`` when no batch ran."""
+    paths = _stored(spark, folder)
+    return spark.read.parquet(paths[-1]) if paths else empty
 
 
 # ---------------------------------------------------------------- validation
@@ -130,17 +103,22 @@ def day_constraints(counts: DataFrame) -> DataFrame:
     return counts.select("sale_date", F.inline(rows), F.col("rows").cast("bigint"))
 
 
+def validate_arrivals(spark: SparkSession, source: str, schema, root: str) -> DataFrame:
+    """Per sale day and constraint: metric, status and row count of all files so far."""
+    def sink(counts: DataFrame, batch_id: int) -> None:
+        _store(day_constraints(counts), f"{root}/results", batch_id)
+    _stream_files(spark, source, schema, day_validation_counts, sink, root)
+    return _latest_snapshot(spark, f"{root}/results",
+                            day_constraints(day_validation_counts(spark.createDataFrame([], schema))))
+
+
 def stream_batch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sale day and constraint: metric, status and row count of the
     fact_sales stream, late rows included."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    table = Warehouse(spark, data_dir).read("fact_sales")
-    root = _run_in_two_arrivals(spark, table, day_validation_counts, _snapshot_sink,
-                                "stream-validation")
-    counts = _latest_snapshot(spark, root, day_validation_counts(table.limit(0)))
-    results = day_constraints(counts)
-    results.write.parquet(f"{root}/results")
-    return spark.read.parquet(f"{root}/results")
+    wh = Warehouse(spark, data_dir)
+    return validate_arrivals(spark, wh.base_path("fact_sales"), wh.schema("fact_sales"),
+                             new_folder(spark, "stream-validation"))
 
 
 # ---------------------------------------------------------------- profile
@@ -174,18 +152,25 @@ def day_profile_rows(wide: DataFrame, columns: list[str]) -> DataFrame:
     return wide.select("sale_date", F.inline(F.array(*entries)))
 
 
+def profile_arrivals(spark: SparkSession, source: str, schema, root: str) -> DataFrame:
+    """Per sale day: size, completeness and amount statistics of all files so far."""
+    columns = schema.fieldNames()
+    build = day_profile_aggregates(columns)
+
+    def sink(wide: DataFrame, batch_id: int) -> None:
+        _store(day_profile_rows(wide, columns), f"{root}/day_metrics", batch_id)
+    _stream_files(spark, source, schema, build, sink, root)
+    return _latest_snapshot(spark, f"{root}/day_metrics",
+                            day_profile_rows(build(spark.createDataFrame([], schema)), columns))
+
+
 def stream_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sale day: Size, Completeness of every column and total_amount
-    statistics of the fact_sales stream; appended to the day-metric history."""
+    statistics of the fact_sales stream."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    table = Warehouse(spark, data_dir).read("fact_sales")
-    columns = list(table.columns)
-    root = _run_in_two_arrivals(spark, table, day_profile_aggregates(columns), _snapshot_sink,
-                                "stream-profile")
-    build = day_profile_aggregates(columns)
-    metrics = day_profile_rows(_latest_snapshot(spark, root, build(table.limit(0))), columns)
-    metrics.write.mode("append").parquet(f"{root}/day_metrics_history")
-    return spark.read.parquet(f"{root}/day_metrics_history")
+    wh = Warehouse(spark, data_dir)
+    return profile_arrivals(spark, wh.base_path("fact_sales"), wh.schema("fact_sales"),
+                            new_folder(spark, "stream-profile"))
 
 
 # ---------------------------------------------------------------- quarantine
@@ -193,8 +178,12 @@ def stream_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_reasons(rows: DataFrame, customer_keys: DataFrame) -> DataFrame:
     """Rows with ``reasons``, the sorted names of the row-level rules they
     break, and ``quarantined``. ``customer_keys`` holds distinct keys as
-    ``_ck``."""
-    joined = rows.join(customer_keys, qcol("customer_id") == customer_keys["_ck"], "left")
+    ``_ck``. A customer's sales, and those without one, are dealt to several
+    tasks by sale."""
+    keys = customer_keys.withColumn("_ks", F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_SALTS - 1))))
+    salted = rows.withColumn("_rs", F.pmod(F.xxhash64("sale_id"), F.lit(CUSTOMER_SALTS)).cast("int"))
+    joined = salted.join(keys, (salted["customer_id"] == keys["_ck"]) & (salted["_rs"] == keys["_ks"]),
+                         "left").drop("_rs", "_ks")
     cid = qcol("customer_id")
     pay = qcol("payment_method")
     reasons = F.array_sort(F.filter(F.array(
@@ -208,33 +197,27 @@ def quarantine_reasons(rows: DataFrame, customer_keys: DataFrame) -> DataFrame:
             .withColumn("quarantined", F.size("reasons") > 0))
 
 
-def _split_sink(df: DataFrame, batch_id: int, root: str) -> None:
-    df.persist()
-    df.where(~F.col("quarantined")).drop("reasons", "quarantined").write.mode("overwrite") \
-        .parquet(f"{root}/clean/batch={batch_id}")
-    df.where(F.col("quarantined")).write.mode("overwrite") \
-        .parquet(f"{root}/quarantine/batch={batch_id}")
-    df.unpersist()
+def quarantine_arrivals(spark: SparkSession, source: str, schema, customers: DataFrame,
+                        root: str) -> DataFrame:
+    """Every row of all files so far: sale_id, quarantined and reasons. Clean and
+    quarantined rows are stored apart, below ``root``."""
+    keys = customers.select(F.col("customer_id").alias("_ck")).where(F.col("_ck").isNotNull()).distinct()
+
+    def sink(rows: DataFrame, batch_id: int) -> None:
+        rows.persist()
+        _store(rows.where(~F.col("quarantined")), f"{root}/clean", batch_id)
+        _store(rows.where(F.col("quarantined")), f"{root}/quarantine", batch_id)
+        rows.unpersist()
+    _stream_files(spark, source, schema, lambda rows: quarantine_reasons(rows, keys), sink, root, "append")
+    paths = _stored(spark, f"{root}/clean") + _stored(spark, f"{root}/quarantine")
+    rows = (spark.read.parquet(*paths) if paths
+            else quarantine_reasons(spark.createDataFrame([], schema), keys))
+    return rows.select("sale_id", "quarantined", "reasons")
 
 
 def stream_quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact_sales row of the stream, with whether it was quarantined and why."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     wh = Warehouse(spark, data_dir)
-    table = wh.read("fact_sales")
-    keys = wh.read("dim_customers").select(F.col("customer_id").alias("_ck")) \
-        .where(F.col("_ck").isNotNull()).distinct()
-    keys = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS_LIMIT else keys
-
-    def build(rows: DataFrame) -> DataFrame:
-        return quarantine_reasons(rows, keys)
-    build.mode = "append"
-    root = _run_in_two_arrivals(spark, table, build, _split_sink, "stream-quarantine")
-    shape = quarantine_reasons(table.limit(0), keys)
-    clean = (spark.read.parquet(f"{root}/clean") if path_exists(spark, f"{root}/clean")
-             else shape.drop("reasons", "quarantined"))
-    quarantined = (spark.read.parquet(f"{root}/quarantine")
-                   if path_exists(spark, f"{root}/quarantine") else shape)
-    return clean.select("sale_id", F.lit(False).alias("quarantined"),
-                        F.array().cast("array<string>").alias("reasons")).unionByName(
-        quarantined.select("sale_id", F.lit(True).alias("quarantined"), "reasons"))
+    return quarantine_arrivals(spark, wh.base_path("fact_sales"), wh.schema("fact_sales"),
+                               wh.read("dim_customers"), new_folder(spark, "stream-quarantine"))

@@ -46,3 +46,19 @@ def test_streams_on_an_empty_table(spark, data_root, tmp_path):
     assert sales_stream.stream_batch_validation(spark, folder).count() == 0
     assert sales_stream.stream_daily_profile(spark, folder).count() == 0
     assert sales_stream.stream_quarantine_bad_rows(spark, folder).count() == 0
+
+
+def test_streams_go_on_after_a_restart_and_revise_late_days(spark, sf001, tmp_path):
+    fact = spark.read.parquet(f"{sf001}/fact_sales.parquet")
+    customers = spark.read.parquet(f"{sf001}/dim_customers.parquet")
+    source = str(tmp_path / "arrivals")
+    jobs = [sales_stream.validate_arrivals, sales_stream.profile_arrivals,
+            lambda s, folder, schema, root: sales_stream.quarantine_arrivals(s, folder, schema, customers, root)]
+    for part in (0, 1):
+        fact.where(F.pmod(F.xxhash64("sale_id"), F.lit(2)) == part).write.mode("append").parquet(source)
+        found = [job(spark, source, fact.schema, str(tmp_path / str(k))) for k, job in enumerate(jobs)]
+    counts = sales_stream.day_constraints(sales_stream.day_validation_counts(fact))
+    assert Counter(map(str, found[0].collect())) == Counter(map(str, counts.collect()))
+    sizes = found[1].where("metric_name = 'Size'").agg(F.sum("metric_value")).first()[0]
+    assert sizes == fact.where("sale_timestamp is not null").count()
+    assert found[2].count() == fact.count()
