@@ -146,3 +146,9 @@ def test_refine_rules_on_datasets_with_failures(spark, sf001):
         assert got == want, dataset
         total += sum(want.values())
     assert total > 0
+
+
+def test_index_numbers_every_key_once(spark):
+    df = spark.range(1000).selectExpr("id % 700 as k").unionByName(spark.createDataFrame([(None,)], "k long"))
+    rows = synth.indexed_keys(df, "k", bucket_keys=90).collect()
+    assert sorted(r["k"] for r in rows) == sorted(r["_i"] for r in rows) == list(range(700))
