@@ -1,4 +1,4 @@
-"""Language-model scores: a backoff model as a weighted automaton with failure arcs."""
+"""Language-model scores: word pairs smoothed by their words, with an automaton for the frequent ones."""
 
 from __future__ import annotations
 
@@ -6,53 +6,54 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableaudit.llm.common import cut, text_or_empty
+from tableaudit.llm.common import cut, mix, text_or_empty, word_hashes
 
 #: The token after a text's last word, and the context of its first.
 END = b""
-_DISCOUNT = 0.5
+#: Tokens that every context is taken to have seen beforehand, dealt as words are without a context.
+PRIOR = 300
 _FLUSH = 300_000
+#: Marks the hash of a word that is no state.
+_RARE = np.uint64(1 << 63)
+_GOLD = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes of text whose pairs are weighed at once, and pairs that a task gathers before it deals them.
+_PART_BYTES, _GATHERED = 8_000_000, 2_000_000
 
 
 @dataclass
 class Automaton:
-    """States are the empty context and the frequent words; word k is state k, and -1 is the empty context.
+    """States are the frequent words; word k is state k, and -1 stands for any other word.
 
-    arcs: log10 probability of word b in state a, at a * len(words) + b. A state
-    without an arc for the next word fails over to the empty context, which costs
-    `fail` of the state and then the word's own `alone`.
+    arcs: sorted places a * len(words) + b of the frequent pairs; weights: log10
+    probability of word b in state a. A state without an arc for the next word fails
+    over to the empty context, which costs `fail` of the state and then the word's own
+    `alone`. Both end with a 0 for -1.
     """
 
     words: dict[bytes, int]
-    alone: list[float]
-    arcs: dict[int, float]
-    fail: list[float]
+    alone: np.ndarray
+    arcs: np.ndarray
+    weights: np.ndarray
+    fail: np.ndarray
     unit: float
 
-    def traverse(self, tokens: list[bytes]) -> tuple[float, float, list[bytes]]:
-        """Log-probability of the tokens in one pass, that without contexts, and the words whose own part is missing in both."""
-        code, alone, arc, fail, n = self.words.get, self.alone, self.arcs.get, self.fail, len(self.words)
-        total = plain = 0.0
-        state = code(END, -1)
-        missing = []
-        for token in tokens:
-            k = code(token, -1)
-            if k < 0:
-                total += fail[state]
-                missing.append(token)
-            else:
-                own = alone[k]
-                plain += own
-                weight = arc(state * n + k)
-                total += fail[state] + own if weight is None else weight
-            state = k
-        return total, plain, missing
+    def traverse(self, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weight of every step from one state to the next, and whether it took an arc."""
+        weight = self.fail[before] + self.alone[state]
+        if not len(self.arcs):
+            return weight, np.zeros(len(state), bool)
+        step = np.where((before >= 0) & (state >= 0), before * len(self.words) + state, -1)
+        at = np.minimum(np.searchsorted(self.arcs, step), len(self.arcs) - 1)
+        known = self.arcs[at] == step
+        return np.where(known, self.weights[at], weight), known
 
 
 def _tokens(text: bytes) -> list[bytes]:
@@ -94,75 +95,168 @@ def _count_pairs(words: dict[bytes, int]):
     return run
 
 
-def train(docs: DataFrame, word_share: int = 500_000, pair_share: int = 20_000) -> tuple[Automaton, DataFrame, int, int]:
-    """Count all words of the texts and build the automaton: it, the counts (word, n), tokens and distinct words.
+def train(docs: DataFrame, word_share: int = 500_000, pair_share: int = 20_000) -> tuple[Automaton, int]:
+    """Count the words of the texts and build the automaton of the frequent ones: it, and the number of tokens.
 
     A word that makes up 1 / word_share of all tokens or more is in the automaton, and
     so is a pair of words from 1 / pair_share on. There can't be more than word_share
-    and pair_share of them, however large the corpus is; rarer words keep exact counts
-    in the table. Pairs are smoothed by absolute discounting, words by adding one.
+    and pair_share of them, however large the corpus is; score_texts counts all others.
     """
     texts = docs.select(text_or_empty().alias("text"))
     counts = cut(texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     unit = math.log10(1 / (total + distinct + 1))
-    frequent = counts.where(F.col("n") * word_share >= total).orderBy(F.desc("n"), "word").collect()
+    frequent = counts.where((F.col("n") * word_share >= total) | (F.length("word") == 0)).orderBy(F.desc("n"), "word").collect()
     words = {bytes(r["word"]): k for k, r in enumerate(frequent)}
-    size = [r["n"] for r in frequent]
-    alone = [math.log10(n + 1) + unit for n in size]
+    words.setdefault(END, len(words))
+    size = np.array([r["n"] for r in frequent] + [0] * (len(words) - len(frequent)), np.int64)
+    alone = np.log10(size + 1) + unit
 
     heads = {w: k for w, k in words.items() if size[k] * pair_share >= total}
     pairs = texts.mapInArrow(_count_pairs(heads), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    arcs, given, moved = {}, Counter(), Counter()
-    for pair, n in pairs.where(F.col("n") * pair_share >= total).collect():
-        a, b = divmod(pair, len(heads))
-        p = (n - _DISCOUNT) / size[a]
-        arcs[a * len(words) + b] = math.log10(p)
-        given[a] += p
-        moved[a] += 10 ** alone[b]
-    fail = [0.0] * (len(words) + 1)
-    for a in given:
-        fail[a] = math.log10(max(1e-9, 1 - given[a]) / max(1e-9, 1 - moved[a]))
-    return Automaton(words, alone, arcs, fail, unit), counts, total, distinct
-
-
-def _score_batches(shared):
+    found = sorted((*divmod(r["pair"], len(heads)), r["n"]) for r in pairs.where(F.col("n") * pair_share >= total).collect())
+    a, b, n = np.array(found, np.int64).reshape(-1, 3).T
+    weights = np.log10((n + PRIOR * 10 ** alone[b]) / (size[a] + PRIOR))
+    fail = np.log10(PRIOR / (size + PRIOR))
+    return Automaton(words, np.append(alone, 0), a * len(words) + b, weights, np.append(fail, 0), unit), total
+
+
+_SUMS = "doc_id long, n_tokens long, n_known long, base double, score double"
+_SUM_TYPES = pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
+#: a pair's words (state or marked hash), its document, how often it is there, and 1 for a training text plus 2 for a null doc_id
+_PAIR = (np.uint64, np.uint64, np.int64, np.uint32, np.uint8)
+
+
+def _pack(columns: list[np.ndarray]) -> bytes:
+    """Columns as compressed bytes: first the lowest byte of all values, then the next."""
+    planes = [c.astype(t).view(np.uint8).reshape(len(c), -1).T for c, t in zip(columns, _PAIR)]
+    return pa.compress(np.concatenate(planes).tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, n: int) -> list[np.ndarray]:
+    widths = [np.dtype(t).itemsize for t in _PAIR]
+    planes = np.frombuffer(pa.decompress(data, sum(widths) * n, "zstd", asbytes=True), np.uint8).reshape(-1, n)
+    return [np.ascontiguousarray(p.T).view(t)[:, 0] for p, t in zip(np.split(planes, np.cumsum(widths)[:-1]), _PAIR)]
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before."""
+    change = np.zeros(len(columns[0]), bool)
+    change[:1] = True
+    for c in columns:
+        change[1:] |= c[1:] != c[:-1]
+    return np.flatnonzero(change)
+
+
+def _deal_pairs(gathered: list[list[np.ndarray]], parts: int) -> pa.RecordBatch:
+    """Pairs counted per document, a row for each part; all pairs that end in one rare word go to one part."""
+    a, b, doc, flags = map(np.concatenate, zip(*gathered))
+    part = (mix(np.where(b < _RARE, a * _GOLD + b, b)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    order = np.lexsort((a, b, part))
+    a, b, doc, flags, part = (c[order] for c in (a, b, doc, flags, part))
+    at = _starts(part, b, a, doc, flags)
+    times = np.diff(np.append(at, len(a)))
+    a, b, doc, flags, part = (c[at] for c in (a, b, doc, flags, part))
+    cuts = [*_starts(part), len(part)]
+    data = [_pack([c[i:j] for c in (a, b, doc, times, flags)]) for i, j in zip(cuts[:-1], cuts[1:])]
+    return pa.record_batch([pa.array(part[cuts[:-1]], pa.int64()), pa.array(np.diff(cuts), pa.int64()), pa.array(data, pa.binary()),
+                            pa.nulls(len(data), pa.list_(_SUM_TYPES))], names=["part", "n", "data", "sums"])
+
+
+def _score_batches(shared, parts: int):
+    """What the automaton knows of each text, and all pairs that it has no arc for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: Automaton = shared.value
+        code, end = model.words.get, model.words[END]
+        gathered, size = [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                rows: list[tuple] = []
-                for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").cast(pa.large_binary()).to_pylist()):
-                    tokens = _tokens(text)
-                    total, plain, missing = model.traverse(tokens)
-                    # white space is in no word, so this key meets no count; it differs by document to spread the rows
-                    rows.append((doc, b"\n%d" % (doc or 0), 0, len(tokens), len(tokens) - len(missing), plain, total))
-                    rows += [(doc, word, times, 0, 0, 0.0, 0.0) for word, times in Counter(missing).items()]
-                names = ("doc_id", "word", "times", "n_tokens", "n_known", "base", "score")
-                kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+                texts = [_tokens(t) for t in part.column("text").cast(pa.large_binary()).to_pylist()]
+                length = np.array([len(t) for t in texts])
+                start = np.cumsum(length) - length
+                tokens = list(chain.from_iterable(texts))
+                state = np.fromiter(map(code, tokens, repeat(-1)), np.int64, len(tokens))
+                ids = state.astype(np.uint64)
+                rare = np.flatnonzero(state < 0)
+                ids[rare] = next(word_hashes([b" ".join([tokens[k] for k in rare])])) | _RARE
+                before, context = np.roll(state, 1), np.roll(ids, 1)
+                before[start] = context[start] = end
+                weight, known = model.traverse(before, state)
+                doc_id = part.column("doc_id")
+                sums = [doc_id, *map(pa.array, (length, np.add.reduceat((state >= 0).astype(np.int64), start), np.add.reduceat(model.alone[state], start), np.add.reduceat(weight, start)))]
+                sums = pa.StructArray.from_arrays(sums, fields=list(_SUM_TYPES))
+                where = int(ids.sum() % np.uint64(parts))
+                yield pa.record_batch([pa.array([where]), pa.array([0]), pa.array([b""]), pa.ListArray.from_arrays([0, len(sums)], sums)], names=["part", "n", "data", "sums"])
+
+                flags = np.array(part.column("trained").to_pylist(), np.uint8) + 2 * np.array(doc_id.is_null().to_pylist(), np.uint8)
+                owner = np.repeat(np.arange(len(texts)), length)[~known]
+                gathered.append([context[~known], ids[~known], np.array(doc_id.fill_null(0).to_pylist(), np.int64)[owner], flags[owner]])
+                size += len(owner)
+                if size > _GATHERED:
+                    yield _deal_pairs(gathered, parts)
+                    gathered, size = [], 0
+        if size:
+            yield _deal_pairs(gathered, parts)
+    return run
+
+
+def _weigh_pairs(shared):
+    """Sums per document of what the pairs of one part add to the scores."""
+    def run(table: pa.Table) -> pa.Table:
+        model: Automaton = shared.value
+        done = pa.Table.from_struct_array(pc.list_flatten(table["sums"].combine_chunks()).cast(_SUM_TYPES))
+        packed = [_unpack(data, n) for data, n in zip(table["data"].to_pylist(), table["n"].to_pylist()) if n]
+        if not packed:
+            return done
+        a, b, doc, times, flags = map(np.concatenate, zip(*packed))
+        order = np.lexsort((a, b))
+        a, b, doc, times, flags = (c[order] for c in (a, b, doc, times.astype(np.int64), flags))
+        trained = times * (flags & 1)
+
+        def counted(at: np.ndarray) -> np.ndarray:
+            return np.repeat(np.add.reduceat(trained, at), np.diff(np.append(at, len(a))))
+
+        rare, seen = b >= _RARE, counted(_starts(b))
+        own = np.where(rare, np.log10(seen + 1) + model.unit, model.alone[np.where(rare, 0, b).astype(np.int64)])
+        gain = np.log10(1 + counted(_starts(a, b)) / (PRIOR * 10 ** own))
+        # each word is the context of the next one, so what a rare word costs as a context is added where it stands itself
+        score = times * (gain + np.where(rare, own + np.log10(PRIOR / (seen + PRIOR)), 0))
+        out = [done]
+        for null in (False, True):
+            rows = np.flatnonzero((flags >= 2) == null)
+            if not len(rows):
+                continue
+            ids, owner = np.unique(doc[rows], return_inverse=True)
+            known, base, total = (np.bincount(owner, x[rows], len(ids)) for x in (times * (rare & (seen > 0)), times * own * rare, score))
+            out.append(pa.table([pa.nulls(len(ids), pa.int64()) if null else pa.array(ids), pa.array(np.zeros(len(ids), np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(total)], names=done.column_names))
+        return pa.concat_tables(out)
     return run
 
 
 def score_texts(docs: DataFrame, held_out: Column, **options) -> DataFrame:
     """Score every whole text with a model of the texts for which held_out is false; options as in train.
 
-    Returns doc_id, held_out, n_tokens, n_known (tokens that the model has seen),
-    train_tokens, base_score (from words alone) and score (with contexts), as log10
-    probabilities. A null text is empty and consists of its end. Rows that repeat a
-    doc_id are scored as one.
+    The model has all words and all pairs of words of those texts. A context counts as
+    if it had seen PRIOR more tokens, dealt as words are without a context; words are
+    smoothed by adding one.
+
+    Returns doc_id, n_tokens, n_known (tokens that the model has seen), train_tokens,
+    base_score (from words alone) and score (with contexts), as log10 probabilities.
+    A null text is empty and consists of its end. Rows that repeat a doc_id are scored
+    as one.
 
-    A task needs only the automaton, whose size has a fixed limit. Words outside it are
-    joined with the table of counts, summed per document before and after the shuffle.
+    Frequent pairs are scored where the text is read, by an automaton whose size has a
+    fixed limit. All others are counted per document and meet the same pairs of other
+    documents in one of many parts, which count and weigh them; what comes back is summed
+    per document. Words that are no states are known there by hashes of 63 bits.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model, counts, total, _ = train(rows.where("not held_out"), **options)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"), (~F.coalesce(held_out, F.lit(False))).alias("trained"))
+    model, total = train(rows.where("trained"), **options)
+    parts = (rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // _PART_BYTES + 1
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    scored = rows.select("doc_id", "text").mapInArrow(
-        _score_batches(shared), "doc_id long, word binary, times long, n_tokens long, n_known long, base double, score double")
-    own = F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 1) + model.unit)
-    scored = scored.join(counts, "word", "left").groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + own).alias("base_score"), F.sum(F.col("score") + own).alias("score"))
+    dealt = rows.mapInArrow(_score_batches(shared, parts), f"part long, n long, data binary, sums array<struct<{_SUMS}>>")
+    scored = dealt.groupBy("part").applyInArrow(_weigh_pairs(shared), _SUMS).groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"), (F.sum("n_known") if total else F.lit(0).cast("long")).alias("n_known"),
+        F.sum("base").alias("base_score"), F.sum("score").alias("score"))
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))

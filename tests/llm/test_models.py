@@ -1,6 +1,7 @@
 import math
 import os
 import random
+from collections import Counter
 
 import pytest
 import tiktoken
@@ -36,6 +37,24 @@ def test_scores_match_plain_counts(documents, odd_texts):
     assert cat["score"] > cat["base_score"]
 
 
+@pytest.mark.parametrize("options", [{}, {"word_share": 12, "pair_share": 12}])
+def test_scores_use_every_pair_of_the_training_texts(documents, odd_texts, options):
+    draw = random.Random(4)
+    texts = [*odd_texts, *(" ".join(f"w{int(draw.paretovariate(0.7))}" for _ in range(60)) for _ in range(80))]
+    split = [[b"", *(t or "").encode().lower().split(), b""] for t in texts]
+    words, pairs = Counter(), Counter()
+    for tokens in split[:-20]:
+        words.update(tokens[1:])
+        pairs.update(zip(tokens, tokens[1:]))
+    whole = sum(words.values()) + len(words) + 1
+    rows = lm_score.score_texts(documents(texts), F.col("doc_id") > len(texts) - 20, **options).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        tokens = split[r["doc_id"] - 1]
+        score = sum(math.log10((pairs[a, b] + lm_score.PRIOR * (words[b] + 1) / whole) / (words[a] + lm_score.PRIOR)) for a, b in zip(tokens, tokens[1:]))
+        assert r["score"] == pytest.approx(score) and r["n_known"] == sum(w in words for w in tokens[1:])
+
+
 def test_rates_meet_the_weights(documents, odd_texts):
     texts = ["the white whale went with two"] * 60 + ["käse über größe schön"] * 30 + list(odd_texts)
     docs = documents(texts)
