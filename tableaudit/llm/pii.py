@@ -17,18 +17,36 @@ EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{
 PHONE = r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\p{L}\p{N}+(])\(\d{3}\) \d{3}-\d{4}(?!\d)|(?<![\d.-])\d{3}-\d{2,3}-\d{4}(?![\d-])"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 NAME = rf"(?<!\p{{L}})(?:{_NAMED})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
-ENTITY = f"{EMAIL}|{PHONE}|{ADDRESS}|{NAME}"
+#: 13 to 19 digits, in one run or in the groups that are printed on cards; the check digit tells whether it is one.
+CARD = r"(?<![\p{L}\p{N}+]|\d[.,])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,4}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\p{L}\p{N}]|[.,]\d)"
+ENTITY = f"{EMAIL}|{PHONE}|{ADDRESS}|{CARD}|{NAME}"
+
+
+def _check_sum(digits: str) -> str:
+    """SQL: the Luhn sum modulo 10, which is 0 for card numbers."""
+    return f"""aggregate(transform(filter(split(reverse({digits}), ''), c -> c != ''), (c, i) -> cast(c as int) * (1 + i % 2)),
+        0L, (s, x) -> s + x div 10 + x % 10) % 10"""
+
+
+def _card(value: Column) -> Column:
+    """The digits of a card number, else null; a short group after 16 digits may be another number."""
+    def checked(digits: Column) -> Column:
+        return F.when(F.length(digits) > 0, F.when(F.call_function("luhn_check", digits), digits))
+
+    whole = F.when(value.rlike(r"^\d(?:[ -]?\d){12,18}$"), F.regexp_replace(value, r"\D", ""))
+    return F.coalesce(checked(whole), checked(F.regexp_replace(F.regexp_extract(value, r"^(\d{4}(?:[ -]\d{4}){3})[ -]\d{1,3}$", 1), r"\D", "")))
 
 
 def _kind(value: Column) -> Column:
+    """The type of an entity; null for digits that are no card number."""
     title = F.regexp_extract(value, rf"^({_NAMED})\.? ", 1)
-    return (F.when(value.contains("@"), "email").when(value.rlike(rf"^{ADDRESS}$"), "address").when(value.rlike(r"^[+(\d]"), "phone")
+    return (F.when(_card(value).isNotNull(), "card").when(value.rlike(r"^\d(?:[ -]?\d){12,18}$"), None).when(value.contains("@"), "email").when(value.rlike(rf"^{ADDRESS}$"), "address").when(value.rlike(r"^[+(\d]"), "phone")
             .when(title.isin(*TITLES["f"]), "name_f").otherwise("name_m"))
 
 
 def _identity(kind: Column, value: Column) -> Column:
     """What all ways of writing one value have in common."""
-    return (F.when(kind == "phone", F.regexp_replace(value, r"\D", "")).when(kind.startswith("name"), F.regexp_replace(value, r"^\p{L}+\.? ", ""))
+    return (F.when(kind == "card", _card(value)).when(kind == "phone", F.regexp_replace(value, r"\D", "")).when(kind.startswith("name"), F.regexp_replace(value, r"^\p{L}+\.? ", ""))
             .otherwise(F.lower(value)))
 
 
@@ -57,11 +75,15 @@ def _surrogates(entities: DataFrame, key: str) -> DataFrame:
     rows = entities.withColumn("s", F.concat(*seeds))
     octets = ", ".join(f"cast({_draw('s', str(k), 254)} + 1 as string)" for k in range(1, 4))
     ending = "case when identity rlike '\\\\p{IsCyrillic}' then if(kind = 'name_f', 'а', 'ов') else if(kind = 'name_f', 'a', 'o') end"
+    # the first digit tells the kind of card
+    card = f"concat(left(identity, 1), {_spelled('substring(identity, 2, length(identity) - 2)', 's')})"
+    rows = rows.withColumn("card", F.expr(f"case when kind = 'card' then {card} end"))
     return rows.withColumn("surrogate", F.expr(f"""case kind
+        when 'card' then concat(card, cast((10 - {_check_sum("concat(card, '0')")}) % 10 as string))
         when 'email' then concat({_spelled("substring_index(identity, '@', 1)", 's')}, '@', {_spelled("substring_index(substring_index(identity, '@', -1), '.', 1)", "reverse(s)")}, '.example.org')
         when 'address' then concat_ws('.', cast(240 + {_draw('s', '0', 15)} as string), {octets})
         when 'phone' then {_spelled('identity', 's')}
-        else concat({_spelled('identity', 's')}, {ending}) end""")).drop("s")
+        else concat({_spelled('identity', 's')}, {ending}) end""")).drop("s", "card")
 
 
 def surrogate_table(mentions: DataFrame, key: str) -> DataFrame:
@@ -83,11 +105,12 @@ def surrogate_table(mentions: DataFrame, key: str) -> DataFrame:
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """Whole texts with e-mail and network addresses, phone numbers and titled names replaced.
+    """Whole texts with e-mail and network addresses, phone and card numbers and titled names replaced.
 
     `key` is a secret: the same key gives the same surrogates again, and without it
-    they can't be traced back. Phone numbers keep their punctuation, so one number
-    written in two ways stays one number; names keep their title, script and number of
+    they can't be traced back. Phone and card numbers keep their punctuation, so one
+    number written in two ways stays one number; card numbers keep their first digit and
+    have a valid check digit; names keep their title, script and number of
     words, and end as the title's gender does. E-mail surrogates lie in example.org and
     network addresses in the reserved range from 240 on, which nobody owns.
 
@@ -97,11 +120,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     rows = docs.select("doc_id", text_or_empty().alias("text"))
     rows = rows.withColumn("row_key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
     found = rows.select("row_key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))).alias("value"))
-    found = cut(found.withColumn("kind", _kind(F.col("value"))).withColumn("identity", _identity(F.col("kind"), F.col("value"))))
+    found = cut(found.withColumn("kind", _kind(F.col("value"))).withColumn("identity", _identity(F.col("kind"), F.col("value"))).where("kind is not null"))
     table = cut(surrogate_table(found, key))
-    phone = F.expr("""aggregate(filter(split(value, ''), c -> c != ''), struct('' as made, 1 as at), (s, c) -> if(c rlike '[0-9]',
+    number = F.expr("""aggregate(filter(split(value, ''), c -> c != ''), struct('' as made, 1 as at), (s, c) -> if(c rlike '[0-9]' and s.at <= length(surrogate),
         struct(concat(s.made, substring(surrogate, s.at, 1)) as made, s.at + 1 as at), struct(concat(s.made, c) as made, s.at as at)), s -> s.made)""")
-    made = (F.when(F.col("kind") == "phone", phone)
+    made = (F.when(F.col("kind").isin("phone", "card"), number)
             .when(F.col("kind").startswith("name"), F.concat(F.regexp_extract("value", r"^\p{L}+\.? ", 0), "surrogate")).otherwise(F.col("surrogate")))
     maps = found.join(table, ["kind", "identity"]).groupBy("row_key").agg(
         F.map_from_entries(F.collect_set(F.struct("value", made.alias("made")))).alias("made"))
@@ -109,5 +132,6 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     pieces = F.split("text", ENTITY)
     values = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     out = out.select("doc_id", "text", "made", F.when(F.col("made").isNotNull(), pieces).alias("pieces"), F.when(F.col("made").isNotNull(), values).alias("found"))
-    text = F.array_join(F.zip_with("pieces", F.transform("found", lambda v: F.try_element_at("made", v)), lambda p, v: F.concat(p, F.coalesce(v, F.lit("")))), "")
-    return out.select("doc_id", F.coalesce(text, "text").alias("text"), F.coalesce(F.size("found"), F.lit(0)).alias("n_replaced"))
+    text = F.array_join(F.zip_with("pieces", F.transform("found", lambda v: F.coalesce(F.try_element_at("made", v), v)), lambda p, v: F.concat(p, F.coalesce(v, F.lit("")))), "")
+    replaced = F.size(F.filter("found", lambda v: F.map_contains_key("made", v)))
+    return out.select("doc_id", F.coalesce(text, "text").alias("text"), F.when(F.col("made").isNotNull(), replaced).otherwise(0).alias("n_replaced"))

@@ -54,6 +54,21 @@ def test_surrogates_are_stable_distinct_and_leave_the_rest_alone(spark, document
     assert [rows[k] for k in range(4, 13)] == [t or "" for t in odd_texts]
 
 
+def test_card_numbers_keep_their_format_and_check_digit(documents):
+    # made-up texts with the card numbers that payment services publish for tests
+    texts = ["Paid with 4111 1111 1111 1111 123, a@b.org", "4111-1111-1111-1111 or 378282246310005.", "order 4111111111111112 of a@b.org, 0.4111111111111111"]
+    rows = [r for r in sorted(pii.replace_personal_data(documents(texts), "key").collect())]
+    first, second, third = (r["text"] for r in rows)
+    card, other = second[:19], second.removesuffix(".").split(" or ")[1]
+    assert first.startswith(f"Paid with {card.replace('-', ' ')} 123, ") and card != "4111-1111-1111-1111" and card[4::5] == "---"
+    for number in (card.replace("-", ""), other):
+        doubled = [int(c) * (1 + k % 2) for k, c in enumerate(reversed(number))]
+        assert sum(x // 10 + x % 10 for x in doubled) % 10 == 0
+    assert len(other) == 15 and other != "378282246310005"
+    assert third.startswith("order 4111111111111112 of ") and third.endswith(", 0.4111111111111111")
+    assert [r["n_replaced"] for r in rows] == [2, 2, 1]
+
+
 def test_secrets_are_scanned_once_per_text_and_rule_version(spark, documents, odd_texts):
     # made-up credentials
     docs = documents(['x = 1; api_key = "abcdefgh12"', 'x = 1; api_key = "abcdefgh12"', "token: short", "AKIA" + "Q7" * 8, *odd_texts])
