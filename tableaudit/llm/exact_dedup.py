@@ -51,7 +51,21 @@ def exact_duplicates(docs: DataFrame, salts: int = 16, digest: Callable[[Column]
     return found.select("doc_id", "digest", "keep_id", "group_size", F.equal_null("doc_id", "keep_id").alias("kept"))
 
 
-def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The documents that stay; options as in exact_duplicates."""
-    gone = exact_duplicates(docs, **options).where("not kept").select(F.col("doc_id").alias("gone_id"))
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+def drop_exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = _sha256, **options) -> DataFrame:
+    """One row of each group of equal texts, also where rows repeat a doc_id or have none; options as in exact_duplicates."""
+    found = cut(exact_duplicates(docs, digest=digest, **options).select("doc_id", "digest", "kept"))
+    gone = found.where("not kept").select(F.col("doc_id").alias("_gone_id"), F.col("digest").alias("_gone_digest")).distinct()
+    names = docs.columns
+    rows = docs.withColumn("_digest", digest(F.regexp_replace(text_or_empty(), SPACE + "+", "")))
+
+    def same(ids: DataFrame) -> Column:
+        return rows["doc_id"].eqNullSafe(ids["_gone_id"]) & (rows["_digest"] == ids["_gone_digest"])
+
+    repeated = cut(found.where("kept").groupBy(F.col("doc_id").alias("_gone_id"), F.col("digest").alias("_gone_digest")).count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return rows.join(gone, same(gone), "left_anti").select(*names)
+    once = rows.join(repeated, same(repeated), "left_semi").withColumn("_size", F.char_length(text_or_empty()))
+    # of several spellings the one with the most white space stays, as among different ids
+    once = once.groupBy("doc_id", "_digest").agg(F.max_by(F.struct(*names), F.struct("_size", F.xxhash64(text_or_empty()))).alias("_row")).select("_row.*")
+    gone = gone.unionByName(repeated)
+    return rows.join(gone, same(gone), "left_anti").select(*names).unionByName(once)

@@ -15,24 +15,25 @@ CLASSES = (r"[äöüßÄÖÜ]", r"[éèêçÉÈÊÇ]", r"[ñóíáúÑÓÍÁÚ]"
 EVIDENCE = 200
 
 
-def character_counts(docs: DataFrame) -> DataFrame:
-    """doc_id, n_tokens (words), and c0, c1, ...: characters of each class and the rest, over the whole text."""
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
+def character_counts(docs: DataFrame, *keep: str) -> DataFrame:
+    """doc_id, n_tokens (words), and c0, c1, ...: characters of each class and the rest, over the whole text; and the columns `keep`."""
+    texts = docs.select("doc_id", *keep, text_or_empty().alias("text"))
     counts = [F.char_length(F.regexp_replace("text", rf"[^{c.strip('[]')}]+", "")).alias(f"c{k}") for k, c in enumerate(CLASSES)]
-    out = texts.select("doc_id", F.size(F.array_remove(F.split("text", SPACE + "+"), "")).cast("long").alias("n_tokens"), F.char_length("text").alias("size"), *counts)
+    out = texts.select("doc_id", *keep, F.size(F.array_remove(F.split("text", SPACE + "+"), "")).cast("long").alias("n_tokens"), F.char_length("text").alias("size"), *counts)
     rest = F.expr(" - ".join(["size", *(f"c{k}" for k in range(len(CLASSES)))]))
     return out.withColumn(f"c{len(CLASSES)}", F.greatest(F.lit(0), rest)).drop("size")
 
 
-def domain_posteriors(counts: DataFrame, labelled: DataFrame) -> tuple[list[str], DataFrame]:
+def domain_posteriors(counts: DataFrame, labelled: DataFrame, *keep: str) -> tuple[list[str], DataFrame]:
     """Domains, and per document doc_id, n_tokens and p0, p1, ...: its membership in each.
 
     A multinomial model of the character classes, fitted on labelled (doc_id, domain).
-    Only sums per domain reach the driver. Empty texts get the domains' shares.
+    Only sums per domain reach the driver. Empty texts get the domains' shares. Of
+    several labels of a doc_id the first domain counts. The columns `keep` stay.
     """
     n = len(CLASSES) + 1
     sums = [F.sum(f"c{k}").alias(f"c{k}") for k in range(n)]
-    fitted = sorted(counts.join(labelled.where("domain is not null"), "doc_id").groupBy("domain").agg(F.count(F.lit(1)).alias("docs"), *sums).collect())
+    fitted = sorted(counts.join(labelled.where("domain is not null").groupBy("doc_id").agg(F.min("domain").alias("domain")), "doc_id").groupBy("domain").agg(F.count(F.lit(1)).alias("docs"), *sums).collect())
     if not fitted:
         raise ValueError("no labelled document belongs to a domain")
     total = sum(r["docs"] for r in fitted)
@@ -42,11 +43,11 @@ def domain_posteriors(counts: DataFrame, labelled: DataFrame) -> tuple[list[str]
         seen = sum(r[f"c{k}"] for k in range(n)) + n
         terms = " + ".join(f"c{k} * {math.log((r[f'c{k}'] + 1) / seen)!r}D" for k in range(n))
         logits.append(f"{math.log(r['docs'] / total)!r}D + least({size}, {EVIDENCE}) / {size} * ({terms})")
-    scored = counts.selectExpr("doc_id", "n_tokens", *(f"{x} as l{k}" for k, x in enumerate(logits)))
+    scored = counts.selectExpr("doc_id", *keep, "n_tokens", *(f"{x} as l{k}" for k, x in enumerate(logits)))
     top = "greatest(" + ", ".join(f"l{k}" for k in range(len(fitted))) + ", -1e300D)"
-    scored = scored.selectExpr("doc_id", "n_tokens", *(f"exp(l{k} - {top}) as e{k}" for k in range(len(fitted))))
+    scored = scored.selectExpr("doc_id", *keep, "n_tokens", *(f"exp(l{k} - {top}) as e{k}" for k in range(len(fitted))))
     whole = " + ".join(f"e{k}" for k in range(len(fitted)))
-    return [r["domain"] for r in fitted], scored.selectExpr("doc_id", "n_tokens", *(f"e{k} / ({whole}) as p{k}" for k in range(len(fitted))))
+    return [r["domain"] for r in fitted], scored.selectExpr("doc_id", *keep, "n_tokens", *(f"e{k} / ({whole}) as p{k}" for k in range(len(fitted))))
 
 
 def document_rates(members: DataFrame, domains: list[str], weights: dict[str, float], steps: int = 30, tolerance: float = 1e-4) -> DataFrame:
@@ -78,21 +79,25 @@ def document_rates(members: DataFrame, domains: list[str], weights: dict[str, fl
     return cut(members)
 
 
-def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], seed: int = 0, **options) -> DataFrame:
+def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], seed: int = 0, keep: tuple[str, ...] = (), **options) -> DataFrame:
     """Rates and copies of every document: doc_id, n_tokens, p0..., domain (the likeliest), rate, copies.
 
-    copies is the rate rounded up or down by a draw on doc_id, so that its mean is the rate.
+    copies is the rate rounded up or down by a draw on doc_id, so that its mean is the rate;
+    without a doc_id the draw is on the memberships. The columns `keep` of docs stay.
     """
-    domains, members = domain_posteriors(cut(character_counts(docs)), labelled)
+    domains, members = domain_posteriors(cut(character_counts(docs, *keep)), labelled, *keep)
     rated = document_rates(cut(members), domains, weights, **options)
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) / 1e6
+    drawn = F.when(F.col("doc_id").isNull(), F.xxhash64("n_tokens", *(f"p{k}" for k in range(len(domains))), F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
+    draw = F.pmod(drawn, F.lit(1_000_000)) / 1e6
     likeliest = F.expr("element_at(array({}), cast(array_position(array({}), greatest({}, -1D)) as int))".format(
         ", ".join("'" + d.replace("'", "\\'") + "'" for d in domains), *[", ".join(f"p{k}" for k in range(len(domains)))] * 2))
     return rated.withColumn("domain", likeliest).withColumn("copies", (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")))
 
 
 def apply_mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], **options) -> DataFrame:
-    """The documents as often as mix_documents says."""
-    copies = mix_documents(docs, labelled, weights, **options).where("copies > 0").select(F.col("doc_id").alias("mixed_id"), F.sequence(F.lit(1).cast("long"), "copies").alias("mixed_times"))
+    """The documents as often as mix_documents says; every row has a rate of its own, whatever its doc_id is."""
     names = docs.columns
-    return docs.join(copies, docs["doc_id"] == copies["mixed_id"]).withColumn("mixed_times", F.explode("mixed_times")).select(*(docs[c] for c in names))
+    # stored, as the numbers would change if the rows were read in another order
+    rows = cut(docs.withColumn("mixed_row", F.monotonically_increasing_id()))
+    copies = mix_documents(rows, labelled, weights, keep=("mixed_row",), **options).where("copies > 0").select("mixed_row", F.sequence(F.lit(1).cast("long"), "copies").alias("mixed_times"))
+    return rows.join(copies, "mixed_row").withColumn("mixed_times", F.explode("mixed_times")).select(*names)

@@ -66,4 +66,6 @@ def test_exact_duplicates_with_any_digest(spark, documents, odd_texts):
     assert rows == {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in weak.collect()}
     kept = exact_dedup.drop_exact_duplicates(docs)
     assert kept.columns == docs.columns and kept.count() == 7
+    again = exact_dedup.drop_exact_duplicates(docs.unionByName(docs).unionByName(docs.withColumn("doc_id", F.lit(None).cast("long"))))
+    assert sorted(again.collect()) == sorted(kept.collect())
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0

@@ -64,3 +64,13 @@ def test_rates_meet_the_weights(documents, odd_texts):
     assert sums[0] == pytest.approx(sums[1], rel=0.01) and min(r["rate"] for r in rows) >= 0
     mixed = mixing.apply_mix(docs, labelled, {"en": 0.5, "de": 0.5})
     assert mixed.columns == docs.columns
+
+
+def test_every_row_is_mixed_by_its_own_rate(documents):
+    docs = documents(["the white whale went with two"] * 20 + ["käse über größe schön hier da"] * 20)
+    labelled = docs.select("doc_id", F.when(F.col("doc_id") <= 20, "en").otherwise("de").alias("domain"))
+    rows = docs.unionByName(docs).unionByName(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    mixed = mixing.apply_mix(rows, labelled, {"en": 0.5, "de": 0.5})
+    copies = {r["doc_id"]: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
+    # rates are about 1, and a rounded one is 0, 1 or 2
+    assert 100 <= sum(copies.values()) <= 140 and 20 <= copies.pop(None) <= 60 and max(copies.values()) <= 4
