@@ -109,16 +109,16 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_grammar(docs: DataFrame, labels: DataFrame, label: str = "toxic", most_labels: int = 20_000, most_terms: int = 5_000) -> Grammar:
     """The grammar with insults learned from labels (doc_id, 0 or 1) besides the listed ones.
 
-    Uses `most_labels` labelled texts at most, chosen by a hash of doc_id, and of near
-    copies (texts with the same least word hash) one. A stem becomes a term if its texts
+    Uses `most_labels` labelled texts at most, chosen by a hash of doc_id, and of texts
+    that differ in case and white space at most one. A stem becomes a term if its texts
     are toxic more often than chance explains, given the number of stems tried, and in
     nine of ten cases at least; at most `most_terms` do, the surest first.
     """
     chosen = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").alias("labelled_id"), F.col(label).cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("labelled_id"), "labelled_id", "toxic").limit(most_labels)
     rows = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
-    least = F.array_min(F.transform(F.split(F.lower("text"), SPACE + "+"), lambda w: F.xxhash64(w)))
-    rows = rows.select("text", "toxic", least.alias("family")).dropDuplicates(["family", "toxic"])
+    content = F.sha2(F.regexp_replace(F.lower("text"), SPACE + "+", ""), 256)
+    rows = rows.select("text", "toxic", content.alias("content")).dropDuplicates(["content", "toxic"])
     stems = rows.select("text", "toxic").mapInArrow(_count_stems, "stem string, toxic int, n long")
     stems = stems.groupBy("stem").agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"), F.sum("n").alias("n")).where("n > 1")
     rate = F.col("bad") / F.col("n")

@@ -85,3 +85,12 @@ def test_grammar_weighs_clauses(spark, documents, odd_texts):
     assert target > plain > 0.5 > grammar.score("she said not idiot") and negated < plain
     assert grammar.score("I will kill you") > 0.5 > grammar.score("they kill time")
     assert [r["score"] for r in toxicity.score_toxicity(documents(odd_texts), grammar).collect()] == [0.0] * len(odd_texts)
+
+
+def test_grammar_learns_from_texts_that_share_common_words(documents):
+    common = "they are all here and there now with some of the others"
+    docs = documents([f"{common} zorkish t{k}" for k in range(40)] + [f"{common} c{k}" for k in range(40)] + [f"{common} plonkish"] * 40)
+    labels = docs.select("doc_id", F.when(F.col("doc_id").between(41, 80), 0).otherwise(1).alias("toxic"))
+    terms = toxicity.learn_grammar(docs, labels).terms
+    # 40 copies of one text are one text's evidence
+    assert "zork" in terms and "plon" not in terms
