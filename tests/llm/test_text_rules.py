@@ -69,6 +69,16 @@ def test_card_numbers_keep_their_format_and_check_digit(documents):
     assert [r["n_replaced"] for r in rows] == [2, 2, 1]
 
 
+def test_short_and_full_names_get_the_same_surrogates(documents):
+    # made-up persons
+    texts = ["Mrs Anna Schmidt called. Schmidt said that Anna's car and Mrs Schmidt's dog were gone.", "Mr Schmidt-Meier and Herr Schmidt, then Schmidt-Meier", "Schmidt alone"]
+    first, second, third = (r["text"] for r in sorted(pii.replace_personal_data(documents(texts), "key").collect()))
+    _, anna, schmidt = first.split(" called")[0].split(" ")
+    assert first == texts[0].replace("Anna", anna).replace("Schmidt", schmidt) and not {anna, schmidt} & {"Anna", "Schmidt"}
+    double = second.split(" ")[1]
+    assert second == f"Mr {double} and Herr {schmidt[:-1]}o, then {double}" and third == texts[2]
+
+
 def test_secrets_are_scanned_once_per_text_and_rule_version(spark, documents, odd_texts):
     # made-up credentials
     docs = documents(['x = 1; api_key = "abcdefgh12"', 'x = 1; api_key = "abcdefgh12"', "token: short", "AKIA" + "Q7" * 8, *odd_texts])
