@@ -30,12 +30,13 @@ def domain_posteriors(counts: DataFrame, labelled: DataFrame, *keep: str) -> tup
     A multinomial model of the character classes, fitted on labelled (doc_id, domain).
     Only sums per domain reach the driver. Empty texts get the domains' shares. Of
     several labels of a doc_id the first domain counts. The columns `keep` stay.
+    Without any labelled document there are no domains.
     """
     n = len(CLASSES) + 1
     sums = [F.sum(f"c{k}").alias(f"c{k}") for k in range(n)]
     fitted = sorted(counts.join(labelled.where("domain is not null").groupBy("doc_id").agg(F.min("domain").alias("domain")), "doc_id").groupBy("domain").agg(F.count(F.lit(1)).alias("docs"), *sums).collect())
     if not fitted:
-        raise ValueError("no labelled document belongs to a domain")
+        return [], counts.select("doc_id", *keep, "n_tokens")
     total = sum(r["docs"] for r in fitted)
     size = "greatest(1, " + " + ".join(f"c{k}" for k in range(n)) + ")"
     logits = []
@@ -84,8 +85,11 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float
 
     copies is the rate rounded up or down by a draw on doc_id, so that its mean is the rate;
     without a doc_id the draw is on the memberships. The columns `keep` of docs stay.
+    When no document is labelled, each is used once and its domain is null.
     """
     domains, members = domain_posteriors(cut(character_counts(docs, *keep)), labelled, *keep)
+    if not domains:
+        return members.select("*", F.lit(1.0).alias("rate"), F.lit(None).cast("string").alias("domain"), F.lit(1).cast("long").alias("copies"))
     rated = document_rates(cut(members), domains, weights, **options)
     drawn = F.when(F.col("doc_id").isNull(), F.xxhash64("n_tokens", *(f"p{k}" for k in range(len(domains))), F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
     draw = F.pmod(drawn, F.lit(1_000_000)) / 1e6

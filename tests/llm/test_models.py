@@ -74,3 +74,12 @@ def test_every_row_is_mixed_by_its_own_rate(documents):
     copies = {r["doc_id"]: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
     # rates are about 1, and a rounded one is 0, 1 or 2
     assert 100 <= sum(copies.values()) <= 140 and 20 <= copies.pop(None) <= 60 and max(copies.values()) <= 4
+
+
+def test_mixing_without_documents_or_labels(documents, odd_texts):
+    docs = documents(odd_texts)
+    labelled = docs.select("doc_id", F.col("lang").alias("domain"))
+    assert mixing.mix_documents(docs.limit(0), labelled, {"en": 1.0}).count() == 0
+    rows = mixing.mix_documents(docs, labelled.limit(0), {"en": 1.0}).collect()
+    assert len(rows) == len(odd_texts) and {(r["rate"], r["domain"], r["copies"]) for r in rows} == {(1.0, None, 1)}
+    assert mixing.apply_mix(docs, labelled.limit(0), {"en": 1.0}).exceptAll(docs).isEmpty()
