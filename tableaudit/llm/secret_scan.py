@@ -28,7 +28,7 @@ RULES = (
     Rule("hex", r"[0-9a-f]{32,}", 0, 32),
     Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
     Rule("service_token", r"gh[pousr]_[A-Za-z0-9]{30,}|xox[abprs]-[A-Za-z0-9-]{10,}|eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    Rule("url_login", r"://[^\x00-\x20/:@]{1,100}:[^\x00-\x20/@]{1,100}@"),
+    Rule("url_login", r"://[^\x00-\x20/:@]++:[^\x00-\x20/@]++@", version=2),
 )
 
 

@@ -89,6 +89,13 @@ def test_secrets_are_scanned_once_per_text_and_rule_version(spark, documents, od
     assert again.count() == more.count() == 0
 
 
+def test_logins_of_any_length_are_found_in_addresses(documents):
+    # made-up credentials
+    docs = documents([f"git clone https://{'u' * 150}:{'t0' * 400}@host/x", "https://host:80/a@b"])
+    found, _ = secret_scan.scan_versions(docs)
+    assert [(r["kind"], r["start"], r["end"]) for r in found.collect()] == [("url_login", 15, 15 + 3 + 150 + 1 + 800 + 1)]
+
+
 def test_grammar_weighs_clauses(spark, documents, odd_texts):
     grammar = toxicity.Grammar({"idiot": 0.9})
     plain, target, negated = (grammar.score(t) for t in ("what an idiot", "you are an idiot", "he is not an idiot"))
