@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableaudit.llm import bpe, chat, exact_dedup, lm_score, mixing, near_dedup, pii, quality, secret_scan, toxicity
+from tableaudit.llm import bpe, chat, exact_dedup, lm_score, mixing, near_dedup, phrases, pii, quality, secret_scan, simhash, toxicity
 from tableaudit.llm.common import read
 
 
@@ -112,3 +112,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     grammar = toxicity.learn_grammar(docs, read(spark, folder, "labels").where(~_in_part(5, 0)))
     scored = toxicity.score_toxicity(docs, grammar)
     return scored.select("doc_id", _in_part(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of up to four words that hold together best in each language."""
+    return phrases.mine_phrases(read(spark, folder, "documents"))
+
+
+def similar_fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose fingerprints differ in two bits at most, grouped directly or through others."""
+    found = simhash.similar_fingerprints(read(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
