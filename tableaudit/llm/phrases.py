@@ -5,7 +5,9 @@ from __future__ import annotations
 import pickle
 from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,63 +24,110 @@ _BREAK = next(word_hashes([b"."]))[0]
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of text that are looked at together; a passage without a break may be longer.
 _SLICE = 1 << 20
-#: Distinct phrases that a task counts before it passes them on.
-_HELD = 400_000
+#: Automata that a task holds before it unites them.
+_HELD = 40
 #: Size of the table of frequent runs: 16 MB, however many runs there are.
 _FILTER_BITS = 27
 
-#: A phrase as the symbols of an automaton: b">" or, read from its end, b"<"; the language; the words.
+#: A language and the first words of a phrase.
 Path = tuple[bytes, ...]
-#: The states of an automaton, each with the weight of the path that ends there and its arcs (symbol, state); the last is the initial one.
-Automaton = list[tuple[int, tuple[tuple[bytes, int], ...]]]
+#: Comes after every word.
+_LAST_WORD = b"\xff"
 
 
-def build_automaton(entries: Iterable[tuple[Path, int]]) -> Automaton:
-    """The smallest acyclic automaton with a weight per path, built in one pass over sorted, distinct (path, weight) entries.
+@dataclass
+class Automaton:
+    """A weighted acyclic automaton that reads a language and then up to longest words, in order or from a phrase's end.
 
-    States are final as soon as an entry leaves their path; equal ones are stored once.
+    arcs[n] holds three rows: the state before, the symbol and the weight of each arc that
+    reads the n-th symbol; the arc's place is the state behind it. Arcs are sorted, and so are
+    symbols, so all that begins alike stands together. An arc's weight is the count of what
+    has been read up to it.
     """
-    states: dict[tuple, int] = {}
-    last: Path = ()
-    open_states: list[list] = [[0, []]]
-
-    def close(depth: int) -> None:
-        while len(open_states) > depth + 1:
-            weight, arcs = open_states.pop()
-            state = states.setdefault((weight, tuple(arcs)), len(states))
-            open_states[-1][1].append((last[len(open_states) - 1], state))
-
-    for path, weight in entries:
-        common = next((k for k, (x, y) in enumerate(zip(last, path)) if x != y), min(len(last), len(path)))
-        close(common)
-        open_states += [[0, []] for _ in path[common:]]
-        open_states[-1][0] = weight
-        last = path
-    close(0)
-    weight, arcs = open_states[0]
-    return [*states, (weight, tuple(arcs))]
-
-
-def summed_paths(automata: list[Automaton], least: int) -> Iterator[tuple[Path, int, tuple[int, ...]]]:
-    """The union of automata, weights added up: each path in order with its weight and the weights of its beginnings.
-
-    Paths below `least` are left out together with their continuations, which can't weigh more.
+
+    symbols: list[bytes]
+    arcs: list[np.ndarray]
+
+    def paths(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of every path of n + 1 symbols, and the weights along it."""
+        symbols, weights, state = [], [], np.arange(self.arcs[n].shape[1])
+        for before, symbol, weight in reversed(self.arcs[: n + 1]):
+            symbols.append(symbol[state])
+            weights.append(weight[state])
+            state = before[state]
+        return np.array(symbols[::-1]).T, np.array(weights[::-1]).T
+
+
+def _summed_arcs(before: np.ndarray, symbol: np.ndarray, weight: np.ndarray, symbols: int, least: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Arcs in order, equal ones added up, without those below `least`; and the place of each given arc among them or -1."""
+    place = np.full(len(before), -1)
+    given = np.flatnonzero(before >= 0)
+    if not len(given):
+        return np.empty((3, 0), np.int64), place
+    keys, at = np.unique(before[given] * symbols + symbol[given], return_inverse=True)
+    total = np.zeros(len(keys), np.int64)
+    np.add.at(total, at, weight[given])
+    stays = total >= least
+    place[given] = np.where(stays, np.cumsum(stays) - 1, -1)[at]
+    return np.stack([*np.divmod(keys, symbols), total])[:, stays], place
+
+
+def count_runs(lang: bytes, tokens: list[bytes], wanted: list[np.ndarray]) -> Automaton:
+    """The automaton of a text: wanted[n] tells where runs of n + 1 words begin that are to be counted."""
+    symbols = sorted({lang, *compress(tokens, wanted[0].tolist())})
+    code = {s: k for k, s in enumerate(symbols)}
+    codes = np.fromiter(map(code.get, tokens, repeat(0)), np.int64, len(tokens))
+    arcs, state = [np.array([[0], [code[lang]], [0]])], np.zeros(len(tokens), np.int64)
+    for n, begins in enumerate(wanted):
+        at = np.flatnonzero(begins)
+        found, place = _summed_arcs(state[at], codes[at + n], np.ones(len(at), np.int64), len(symbols))
+        state[at] = place
+        arcs.append(found)
+    return Automaton(symbols, arcs)
+
+
+def unite(automata: list[Automaton], least: int = 0) -> Automaton:
+    """One automaton that reads what any of them reads, weights added up.
+
+    What is below `least` is left out, and with it all that begins so and can't weigh more.
+    """
+    symbols = sorted(set().union(*(a.symbols for a in automata)))
+    code = {s: k for k, s in enumerate(symbols)}
+    codes = [np.array([code[s] for s in a.symbols], np.int64) for a in automata]
+    places, arcs = [np.zeros(1, np.int64)] * len(automata), []
+    for n in range(len(automata[0].arcs)):
+        parts = [np.stack([place[a.arcs[n][0]], own[a.arcs[n][1]], a.arcs[n][2]]) for a, own, place in zip(automata, codes, places)]
+        found, place = _summed_arcs(*np.concatenate(parts, axis=1), len(symbols), least if n else 0)
+        places = np.split(place, np.cumsum([p.shape[1] for p in parts])[:-1])
+        arcs.append(found)
+    return Automaton(symbols, arcs)
+
+
+def split_ranges(automaton: Automaton, limits: list[Path]) -> Iterator[tuple[int, Automaton]]:
+    """The automaton in parts, one for each range of paths between `limits` of a language and up to two words.
+
+    A first word whose phrases are dealt to several ranges goes to all of them, with its weight.
     """
-    def walk(places: list[tuple[Automaton, int]], path: Path, above: tuple[int, ...]) -> Iterator[tuple[Path, int, tuple[int, ...]]]:
-        following = defaultdict(list)
-        for states, at in places:
-            for symbol, state in states[at][1]:
-                following[symbol].append((states, state))
-        for symbol in sorted(following):
-            found = following[symbol]
-            weight = sum(states[at][0] for states, at in found)
-            if path and weight < least:
-                continue
-            longer = (*path, symbol)
-            yield longer, weight, above
-            yield from walk(found, longer, (*above, weight))
-
-    return walk([(states, len(states) - 1) for states in automata], (), ())
+    symbols, (langs, firsts, seconds, *more) = automaton.symbols, automaton.arcs
+    paths = [(symbols[langs[1, a]], symbols[b]) for a, b in firsts[:2].T.tolist()]
+    low = np.array([bisect_right(limits, p) for p in paths], np.int64)
+    high = np.array([bisect_right(limits, (*p, _LAST_WORD)) for p in paths], np.int64)
+    place = low[seconds[0]]
+    for k in np.flatnonzero(place < high[seconds[0]]).tolist():
+        place[k] = bisect_right(limits, (*paths[seconds[0, k]], symbols[seconds[1, k]]))
+    places = [place]
+    for arcs in more:
+        places.append(places[-1][arcs[0]])
+    for k in range(low.min(initial=0), high.max(initial=-1) + 1):
+        parts, start = [langs], 0
+        for n, arcs in enumerate(automaton.arcs[1:]):
+            a, b = (np.searchsorted(high, k), np.searchsorted(low, k, "right")) if not n else np.searchsorted(places[n - 1], [k, k + 1])
+            parts.append(arcs[:, a:b] - np.array([[start], [0], [0]]))
+            start = a
+        if parts[1].shape[1]:
+            used, codes = np.unique(np.concatenate([p[1] for p in parts]), return_inverse=True)
+            own = np.split(codes, np.cumsum([p.shape[1] for p in parts])[:-1])
+            yield k, Automaton([symbols[s] for s in used], [np.stack([p[0], c, p[2]]) for p, c in zip(parts, own)])
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
@@ -113,19 +162,20 @@ def _listed(frequent: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (frequent[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _frequent_runs(frequent: np.ndarray | None, lang: bytes, words: np.ndarray, size: int, known: int) -> np.ndarray:
-    """Whether each run of `size` words may be frequent, given the table of frequent runs of up to `known` words."""
-    alive = words != _BREAK
-    for n in range(1, size + 1):
-        if n > 1:
-            alive = alive[:-1] & alive[1:]
-        if n <= known:
-            at = np.flatnonzero(alive)
-            alive[at] = _listed(frequent, _run_keys(lang, words, n)[at])
+def _frequent_runs(frequent: np.ndarray, lang: bytes, words: np.ndarray, known: int) -> list[np.ndarray]:
+    """Where runs of one word, of two and so on may be frequent, by the table of frequent runs of up to `known` words.
+
+    The last item is about runs of known + 1 words, of which only the parts are known.
+    """
+    alive = [words != _BREAK]
+    for size in range(1, known + 1):
+        at = np.flatnonzero(alive[-1])
+        alive[-1][at] = _listed(frequent, _run_keys(lang, words, size)[at])
+        alive.append(alive[-1][:-1] & alive[-1][1:])
     return alive
 
 
-def _count_runs(shared, size: int):
+def _count_keys(shared, size: int):
     """Keys of the runs of `size` words whose shorter runs are frequent, with their counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
@@ -136,7 +186,7 @@ def _count_runs(shared, size: int):
         parts, held = [np.empty(0, np.uint64)], 0
         for lang, text in _passages(batches):
             words = next(word_hashes([text]))
-            parts.append(_run_keys(lang, words, size)[_frequent_runs(frequent, lang, words, size, size - 1)])
+            parts.append(_run_keys(lang, words, size)[_frequent_runs(frequent, lang, words, size - 1)[-1][: max(0, len(words) - size + 1)]])
             held += len(parts[-1])
             if held > 4_000_000:
                 yield counted(parts)
@@ -154,7 +204,7 @@ def _frequent_table(texts: DataFrame, least: int, longest: int) -> tuple[np.ndar
     context = texts.sparkSession.sparkContext
     table, total = np.zeros(1 << _FILTER_BITS - 3, np.uint8), 0
     for size in range(1, longest + 1):
-        counts = texts.mapInArrow(_count_runs(context.broadcast(table), size), "key long, n long")
+        counts = texts.mapInArrow(_count_keys(context.broadcast(table), size), "key long, n long")
         slot = F.shiftrightunsigned("key", 64 - _FILTER_BITS) + 1  # the bitmap functions count from 1
         bits = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"), F.count(F.lit(1)).alias("n"))
@@ -166,72 +216,67 @@ def _frequent_table(texts: DataFrame, least: int, longest: int) -> tuple[np.ndar
     return table, total
 
 
-def _count_phrases(shared, known: int, longest: int):
-    """The phrases of a task as automata, one for each range of paths that it has any of."""
+_COUNTED = "forward boolean, range long, automaton binary, lang string, n long"
+
+
+def _count_phrases(shared, longest: int):
+    """A task's phrases as automata, for each direction and range of paths; and the words of each language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, limits = shared.value
-
-        def automata(counts: dict[bytes, Counter]) -> Iterator[pa.RecordBatch]:
-            weights = {}
-            for lang, found in counts.items():
-                for words, n in found.items():
-                    weights[b">", lang, *words] = weights[b"<", lang, *words[::-1]] = n
-            ranges = defaultdict(list)
-            for path in sorted(weights):
-                ranges[bisect_right(limits, path)].append(path)
-            for k, limit in enumerate(limits, 1):
-                # the beginnings of a range's first path may lie before it
-                ranges[k] = [limit[:n] for n in range(2, len(limit)) if limit[:n] in weights] + ranges[k]
-            rows = [(k, pickle.dumps(build_automaton((p, weights[p]) for p in paths))) for k, paths in ranges.items() if paths]
-            yield pa.record_batch({"range": pa.array([k for k, _ in rows], pa.int64()), "automaton": pa.array([a for _, a in rows], pa.binary())})
-
-        counts: dict[bytes, Counter] = defaultdict(Counter)
+        automata: dict[bool, list[Automaton]] = {True: [], False: []}
+        total: Counter = Counter()
         for lang, text in _passages(batches):
             words, tokens = next(word_hashes([text])), text.split()
-            found = counts[lang]
-            found[()] += int((words != _BREAK).sum())
-            for size in range(1, longest + 1):
-                at = np.flatnonzero(_frequent_runs(frequent, lang, words, size, known)).tolist()
-                found.update(tuple(tokens[k : k + size]) for k in at)
-            if sum(map(len, counts.values())) > _HELD:
-                yield from automata(counts)
-                counts = defaultdict(Counter)
-        yield from automata(counts)
+            total[lang] += int((words != _BREAK).sum())
+            wanted = _frequent_runs(frequent, lang, words, longest)[:longest]
+            automata[True].append(count_runs(lang, tokens, wanted))
+            automata[False].append(count_runs(lang, tokens[::-1], [w[::-1] for w in wanted]))
+            if len(automata[True]) > _HELD:
+                automata = {forward: [unite(found)] for forward, found in automata.items()}
+        schema = pa.schema([("forward", pa.bool_()), ("range", pa.int64()), ("automaton", pa.binary()), ("lang", pa.string()), ("n", pa.int64())])
+        yield pa.RecordBatch.from_pylist([{"lang": lang.decode(), "n": n} for lang, n in total.items()], schema)
+        for forward, found in automata.items():
+            for k, part in split_ranges(unite(found), limits[forward]) if found else ():
+                yield pa.RecordBatch.from_pylist([{"forward": forward, "range": k, "automaton": pickle.dumps(part)}], schema)
     return run
 
 
-_PHRASE = "lang string, phrase string, forward boolean, a long, n long, parts array<long>"
+_PHRASE = "lang string, phrase string, forward boolean, a long, parts array<long>"
 
 
-def _sum_ranges(shared, least: int):
-    """Every phrase of a range, with its count, its language's words and the counts of its beginnings (or ends)."""
+def _sum_ranges(least: int):
+    """Every phrase of a range, with its count and the counts of its beginnings (or ends)."""
     def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        limits = shared.value[1]
-        first = limits[key[0].as_py() - 1] if key[0].as_py() else ()
-        loaded = [pickle.loads(a) for b in batches for a in b.column("automaton").to_pylist()]
-        rows = []
-        for path, count, above in summed_paths(loaded, least):
-            if len(path) > 3 and path >= first:
-                forward = path[0] == b">"
-                words = path[2:] if forward else path[:1:-1]
-                rows.append({"lang": path[1].decode(), "phrase": b" ".join(words).decode(), "forward": forward, "a": count, "n": above[1], "parts": above[2:]})
-        yield pa.RecordBatch.from_pylist(rows, pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("forward", pa.bool_()), ("a", pa.int64()),
-                                                          ("n", pa.int64()), ("parts", pa.list_(pa.int64()))]))
+        forward = key[0].as_py()
+        whole = unite([pickle.loads(a) for b in batches for a in b.column("automaton").to_pylist()], least)
+        text = [s.decode() for s in whole.symbols]
+        for n in range(2, len(whole.arcs)):
+            symbols, weights = whole.paths(n)
+            for at in range(0, len(symbols), 10_000):
+                paths = symbols[at : at + 10_000]
+                found = paths[:, 1:] if forward else paths[:, :0:-1]
+                parts = weights[at : at + 10_000, 1:n]
+                yield pa.record_batch({
+                    "lang": pa.array([text[k] for k in paths[:, 0]]), "phrase": pa.array([" ".join(text[k] for k in p) for p in found.tolist()]),
+                    "forward": pa.array([forward] * len(paths)), "a": pa.array(weights[at : at + 10_000, n]),
+                    "parts": pa.FixedSizeListArray.from_arrays(pa.array(parts.reshape(-1)), n - 1).cast(pa.list_(pa.int64()))})
     return run
 
 
-def _range_limits(texts: DataFrame, ranges: int, longest: int, sample: int = 2000) -> list[Path]:
-    """Paths that divide those of all phrases into about equal ranges, by passages of `sample` texts at most."""
+def _range_limits(texts: DataFrame, ranges: int, sample: int = 2000) -> dict[bool, list[Path]]:
+    """Paths that divide those of all phrases into about equal ranges, by passages of `sample` texts at most; for each direction."""
     start = F.pmod(F.xxhash64("key"), F.greatest(F.char_length("text"), F.lit(1))).cast("int") + 1
-    rows = texts.orderBy(F.xxhash64("key"), "key").limit(sample).select("lang", F.substring("text", start, F.lit(200)).alias("text")).collect()
-    paths = set()
+    rows = texts.select("lang", F.substring("text", start, F.lit(200)).alias("text"), F.xxhash64("key").alias("draw")).orderBy("draw").limit(sample).collect()
+    pairs = set()
     for row in rows:
         for piece in row["text"].encode().translate(_TABLE).split(b"."):
             words = piece.split()
-            runs = {tuple(words[k : k + n]) for n in range(1, longest + 1) for k in range(len(words) - n + 1)}
-            paths |= {(b">", row["lang"].encode(), *r) for r in runs} | {(b"<", row["lang"].encode(), *r) for r in runs}
-    ordered = sorted(paths)
-    return sorted({ordered[k * len(ordered) // ranges] for k in range(1, ranges)}) if ordered else []
+            pairs |= {(row["lang"].encode(), *pair) for pair in zip(words, words[1:])}
+
+    def divided(paths: list[Path]) -> list[Path]:
+        return sorted({paths[k * len(paths) // ranges] for k in range(1, ranges)}) if paths else []
+
+    return {True: divided(sorted(pairs)), False: divided(sorted((lang, b, a) for lang, a, b in pairs))}
 
 
 def count_phrases(docs: DataFrame, least: int = 30, longest: int = 4, range_runs: int = 50_000) -> DataFrame:
@@ -240,23 +285,23 @@ def count_phrases(docs: DataFrame, least: int = 30, longest: int = 4, range_runs
     a: occurrences, overlapping ones too; n: all words of the language; heads and tails:
     occurrences of the phrase's first and last one, two, ... words.
 
-    1. Runs of words that can't be frequent are recognised: a run occurs at most as often
-       as each of its parts. This takes a table of fixed size.
-    2. Every task counts the other runs, sorts them and builds weighted automata from
-       them, one for each range of paths, once for the words in order and once from the end.
-    3. Each range's automata are united and their weights added up. On the way to a phrase
+    1. Runs of one word, then of two and more are counted by their keys, leaving out those
+       with an infrequent part. The frequent ones are noted in a table of fixed size.
+    2. Every task counts the runs in the table by their words and builds weighted automata
+       from them, passage by passage, one for the words in order and one from the end.
+    3. The automata are cut into ranges of paths. Each range's are united and their weights added up. On the way to a phrase
        one passes its beginnings, or its ends, so their counts are at hand.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), text_or_empty().alias("text"), F.col("doc_id").alias("key"))
-    known = min(2, longest)
-    table, frequent = _frequent_table(texts.select("lang", "text"), least, known)
-    limits = _range_limits(texts, frequent // range_runs + 1, longest)
+    table, frequent = _frequent_table(texts.select("lang", "text"), least, longest)
+    limits = _range_limits(texts, frequent // range_runs + 1)
     shared = docs.sparkSession.sparkContext.broadcast((table, limits))
-    counted = cut(texts.select("lang", "text").mapInArrow(_count_phrases(shared, known, longest), "range long, automaton binary"))
-    found = counted.groupBy("range").applyInArrow(_sum_ranges(shared, least), _PHRASE)
+    counted = cut(texts.select("lang", "text").mapInArrow(_count_phrases(shared, longest), _COUNTED))
+    total = counted.where("lang is not null").groupBy("lang").agg(F.sum("n").alias("n"))
+    found = counted.where("range is not null").select("forward", "range", "automaton").groupBy("forward", "range").applyInArrow(_sum_ranges(least), _PHRASE)
     return found.groupBy("lang", "phrase").agg(
-        F.max("a").alias("a"), F.max("n").alias("n"), F.max(F.when(F.col("forward"), F.col("parts"))).alias("heads"),
-        F.max(F.when(~F.col("forward"), F.col("parts"))).alias("tails"))
+        F.max("a").alias("a"), F.max(F.when(F.col("forward"), F.col("parts"))).alias("heads"),
+        F.max(F.when(~F.col("forward"), F.col("parts"))).alias("tails")).join(total, "lang")
 
 
 def mine_phrases(docs: DataFrame, top: int = 2000, least: int = 30, longest: int = 4, inside: int = 80, **options) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tableaudit.llm import phrases
@@ -53,10 +54,26 @@ def test_no_phrases_in_an_empty_table(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_automata_share_states_and_add_up():
-    # equal endings of equal weight are one state
-    one = phrases.build_automaton([((b"a", b"x"), 1), ((b"b", b"x"), 1), ((b"c",), 2)])
-    assert len(one) == 4
-    two = phrases.build_automaton([((b"b",), 5), ((b"b", b"x"), 4)])
-    assert [(p, n) for p, n, _ in phrases.summed_paths([one, two], 0)] == [
-        ((b"a",), 0), ((b"a", b"x"), 1), ((b"b",), 5), ((b"b", b"x"), 5), ((b"c",), 2)]
+def listed(automaton):
+    """Everything that an automaton reads, with its weight."""
+    out = {}
+    for n in range(len(automaton.arcs)):
+        symbols, weights = automaton.paths(n)
+        out |= {tuple(automaton.symbols[s] for s in path): w[-1] for path, w in zip(symbols, weights)}
+    return out
+
+
+def test_automata_add_up_and_come_apart():
+    def counted(text):
+        tokens = text.split()
+        return phrases.count_runs(b"en", tokens, [np.ones(len(tokens) - n, bool) for n in range(3)])
+    one, two = counted(b"a b a b"), counted(b"b a c")
+    assert listed(one) == {(b"en",): 0, (b"en", b"a"): 2, (b"en", b"b"): 2, (b"en", b"a", b"b"): 2, (b"en", b"b", b"a"): 1,
+                           (b"en", b"a", b"b", b"a"): 1, (b"en", b"b", b"a", b"b"): 1}
+    both = phrases.unite([one, two])
+    assert listed(both) == {p: listed(one).get(p, 0) + listed(two).get(p, 0) for p in listed(one) | listed(two)}
+    assert listed(phrases.unite([one, two], 2)) == {p: n for p, n in listed(both).items() if n > 1 or len(p) == 1}
+    parts = dict(phrases.split_ranges(both, [(b"en", b"a", b"c"), (b"en", b"b")]))
+    assert {k: {p for p in listed(part) if len(p) > 2} for k, part in parts.items()} == {
+        0: {(b"en", b"a", b"b"), (b"en", b"a", b"b", b"a")}, 1: {(b"en", b"a", b"c")}, 2: {p for p in listed(both) if p[1:2] == (b"b",) and len(p) > 2}}
+    assert listed(parts[0])[b"en", b"a"] == listed(parts[1])[b"en", b"a"] == 3
