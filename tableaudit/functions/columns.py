@@ -49,13 +49,18 @@ def as_double(df: DataFrame, name: str) -> Column:
 
 
 def comparable_keys(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> tuple[Column, Column]:
-    """A child and a parent key in a common type: numbers as numbers, and as text only beside a text."""
+    """A child and a parent key in a common type: numbers as numbers, and as text only beside a text.
+
+    Whole numbers and decimals are compared digit by digit; only a key beside a floating-point one is rounded."""
     ck, pk = qcol(column), qcol(parent_column)
     types = (child.schema[column].dataType, parent.schema[parent_column].dataType)
     if types[0] == types[1]:
         return ck, pk
     if all(isinstance(t, IntegralType) for t in types):
         common = "long"
+    elif all(isinstance(t, (IntegralType, DecimalType)) for t in types):
+        common = f"decimal(38, {max(getattr(t, 'scale', 0) for t in types)})"
+        return ck.try_cast(common), pk.try_cast(common)
     else:
         common = "double" if all(isinstance(t, NumericType) for t in types) else "string"
     return ck.cast(common), pk.cast(common)

@@ -247,6 +247,30 @@ def rule_failure_summary(runs: DataFrame, results: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("results")))
 
 
+def rule_incidents(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """Unbroken series of failing runs of each rule, with the run that ended them.
+
+    A rule fails in a run if any of its results there isn't a Success. Its runs are taken
+    by start time, then run_id; runs without results for it break no series. All runs
+    up to and including the next passing one have the same number of passes before
+    them, so that number names the series.
+    """
+    verdicts = (results.where(F.col("rule_id").isNotNull())
+                .groupBy("run_id", base_rule_id(F.col("rule_id")).alias("rule_id"))
+                .agg(F.bool_or(_failed(F.col("status"))).alias("failed")))
+    ordered = verdicts.join(current_runs(runs).select("run_id", "dataset_name", "started_at"), "run_id")
+    before = (Window.partitionBy("dataset_name", "rule_id").orderBy("started_at", "run_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    series = ordered.withColumn("passes", F.coalesce(F.count_if(~F.col("failed")).over(before), F.lit(0)))
+    first = F.min(F.when(F.col("failed"), F.struct("started_at", "run_id")))
+    return (series.groupBy("dataset_name", "rule_id", "passes")
+            .agg(first.alias("first"), F.count_if("failed").alias("failed_runs"),
+                 F.max(F.when(~F.col("failed"), F.col("started_at"))).alias("resolved_at"))
+            .where("failed_runs > 0")
+            .select("dataset_name", "rule_id", F.col("first.run_id").alias("first_run_id"),
+                    F.col("first.started_at").alias("opened_at"), "failed_runs", "resolved_at"))
+
+
 def constraint_results(results: DataFrame, rules: DataFrame) -> DataFrame:
     """Each stored outcome with its rule's type and column from the catalog.
 

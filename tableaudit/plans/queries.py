@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
-from ..operators import catalog, history, profile, synth, transforms, violations
+from ..operators import anomalies, catalog, compaction, history, profile, synth, transforms, violations
 from ..operators.checks import Rule, check_outcomes, verify_rules
 from ..session import new_folder
 from ..sources.tables import Warehouse, export_csv, read_csv, scan_history
@@ -475,6 +475,23 @@ def rule_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rule_failure_summary(*_hist(spark, data_dir))
 
 
+def rule_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each rule began to fail, for how many runs, and when it passed again."""
+    return history.rule_incidents(*_hist(spark, data_dir))
+
+
+def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean copies of the four history tables, with their rows before and after per dataset."""
+    wh = _wh(spark, data_dir)
+    tables = {t: wh.read(t) for t in (S.T_RUNS, S.T_RESULTS, S.T_METRICS, S.T_BAD_ROWS)}
+    return compaction.compact_history(spark, tables, new_folder(spark, "clean-history"))
+
+
+def detect_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date: sales, the usual number of them, jumps and collapses, and extreme amounts."""
+    return anomalies.detect_sales_anomalies(_t(spark, data_dir, "fact_sales"))
+
+
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 products by sales amount over the 30 days ending 2025-12-31."""
     wh = _wh(spark, data_dir)

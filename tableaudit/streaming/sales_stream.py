@@ -1,5 +1,5 @@
-"""The sales table as a stream: per-day validation, per-day profile and a
-quarantine split, with Structured Streaming.
+"""The sales table as a stream: per-day validation, per-day profile, the effect
+of late rows and a quarantine split, with Structured Streaming.
 
 Sales arrive as files of the table's folder but belong to the UTC day of
 their sale time, however late they are loaded, so a day's results must be
@@ -20,7 +20,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import qcol
@@ -123,32 +123,35 @@ def stream_batch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profile
 
+def _day_aggregates(columns: list[str], prefix: str = "", chosen: Column | None = None) -> list[Column]:
+    """Counts and amount statistics of a day's rows, or of the chosen ones."""
+    chosen = F.lit(True) if chosen is None else chosen
+    amount = F.when(chosen, qcol("total_amount").cast("double"))
+    aggs = [F.count_if(chosen).alias(f"{prefix}_n")]
+    aggs += [F.count(F.when(chosen, qcol(c))).alias(f"{prefix}_c{i}") for i, c in enumerate(columns)]
+    return aggs + [F.min(amount).alias(f"{prefix}_min"), F.max(amount).alias(f"{prefix}_max"),
+                   F.avg(amount).alias(f"{prefix}_mean"), F.stddev_pop(amount).alias(f"{prefix}_std")]
+
+
+def _day_metrics(columns: list[str], prefix: str = "") -> list[tuple[str, str, Column]]:
+    """Column, metric and value of everything that a day's profile holds."""
+    n = F.col(f"{prefix}_n").cast("double")
+    metrics = [("*", "Size", n)]
+    metrics += [(c, "Completeness", F.try_divide(F.col(f"{prefix}_c{i}").cast("double"), n)) for i, c in enumerate(columns)]
+    return metrics + [("total_amount", name, F.col(f"{prefix}_{short}")) for name, short in
+                      (("Minimum", "min"), ("Maximum", "max"), ("Mean", "mean"), ("StandardDeviation", "std"))]
+
+
 def day_profile_aggregates(columns: list[str]):
     def build(rows: DataFrame) -> DataFrame:
         ts = qcol("sale_timestamp")
-        amount = qcol("total_amount").cast("double")
-        aggs = [F.count(F.lit(1)).alias("_n")]
-        aggs += [F.count(qcol(c)).alias(f"_c{i}") for i, c in enumerate(columns)]
-        aggs += [F.min(amount).alias("_min"), F.max(amount).alias("_max"),
-                 F.avg(amount).alias("_mean"), F.stddev_pop(amount).alias("_std")]
-        return (rows.where(ts.isNotNull()).withColumn("sale_date", utc_date(ts))
-                .groupBy("sale_date").agg(*aggs))
+        return rows.where(ts.isNotNull()).groupBy(utc_date(ts).alias("sale_date")).agg(*_day_aggregates(columns))
     return build
 
 
 def day_profile_rows(wide: DataFrame, columns: list[str]) -> DataFrame:
-    n = F.col("_n").cast("double")
-
-    def entry(col, metric, value):
-        return F.struct(F.lit(col).alias("column_name"), F.lit(metric).alias("metric_name"),
-                        value.cast("double").alias("metric_value"))
-    entries = [entry("*", "Size", n)]
-    entries += [entry(c, "Completeness", F.try_divide(F.col(f"_c{i}").cast("double"), n))
-                for i, c in enumerate(columns)]
-    entries += [entry("total_amount", "Minimum", F.col("_min")),
-                entry("total_amount", "Maximum", F.col("_max")),
-                entry("total_amount", "Mean", F.col("_mean")),
-                entry("total_amount", "StandardDeviation", F.col("_std"))]
+    entries = [F.struct(F.lit(c).alias("column_name"), F.lit(metric).alias("metric_name"), value.cast("double").alias("metric_value"))
+               for c, metric, value in _day_metrics(columns)]
     return wide.select("sale_date", F.inline(F.array(*entries)))
 
 
@@ -173,6 +176,51 @@ def stream_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                             new_folder(spark, "stream-profile"))
 
 
+# ---------------------------------------------------------------- late rows
+
+def late_arrival_aggregates(columns: list[str]):
+    """A day's profile over the rows that were loaded before it ended, beside the one over all rows.
+
+    The first set is what the day's first published result holds. Rows loaded later
+    leave it as it is, in whatever order the files arrive, so the state keeps both.
+    """
+    def build(rows: DataFrame) -> DataFrame:
+        ts = qcol("sale_timestamp")
+        loaded = qcol("ingested_at_ms")
+        day_end = (F.floor(F.unix_micros(ts) / 86_400_000_000) + 1) * 86_400_000
+        on_time = F.coalesce(loaded < day_end, F.lit(True))
+        return (rows.where(ts.isNotNull()).groupBy(utc_date(ts).alias("sale_date"))
+                .agg(*_day_aggregates(columns, "first", on_time), *_day_aggregates(columns, "final")))
+    return build
+
+
+def late_arrival_rows(wide: DataFrame, columns: list[str]) -> DataFrame:
+    late = (F.col("final_n") - F.col("first_n")).cast("bigint")
+    entries = [F.struct(F.lit(c).alias("column_name"), F.lit(metric).alias("metric_name"), late.alias("late_rows"),
+                        first.cast("double").alias("first_value"), final.cast("double").alias("final_value"),
+                        (final - first).cast("double").alias("change"))
+               for (c, metric, first), (_, _, final) in zip(_day_metrics(columns, "first"), _day_metrics(columns, "final"))]
+    return wide.select("sale_date", F.inline(F.array(*entries)))
+
+
+def compare_late_arrivals(spark: SparkSession, source: str, schema, root: str) -> DataFrame:
+    """Per sale day and metric of all files so far: the late rows, the first published value, the present one and the change."""
+    columns = schema.fieldNames()
+    build = late_arrival_aggregates(columns)
+
+    def sink(wide: DataFrame, batch_id: int) -> None:
+        _store(late_arrival_rows(wide, columns), f"{root}/late_arrivals", batch_id)
+    _stream_files(spark, source, schema, build, sink, root)
+    return _latest_snapshot(spark, f"{root}/late_arrivals", late_arrival_rows(build(spark.createDataFrame([], schema)), columns))
+
+
+def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far rows loaded after a sale day's end moved each metric of the day."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    wh = Warehouse(spark, data_dir)
+    return compare_late_arrivals(spark, wh.base_path("fact_sales"), wh.schema("fact_sales"), new_folder(spark, "stream-late"))
+
+
 # ---------------------------------------------------------------- quarantine
 
 def quarantine_reasons(rows: DataFrame, customer_keys: DataFrame) -> DataFrame:

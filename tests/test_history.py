@@ -1,7 +1,8 @@
 from datetime import datetime
 
 from tableaudit import schemas as S
-from tableaudit.operators import history
+from tableaudit.operators import compaction, history
+from tableaudit.session import new_folder
 
 
 def ts(h):
@@ -80,3 +81,33 @@ def test_upsert_is_idempotent(spark):
     assert a == sorted(map(str, twice.collect()))
     got = {r["column_name"]: r for r in once.collect()}
     assert got["a"]["runs"] == 2 and str(got["a"]["metric_value"]) == "nan"
+
+
+def test_incidents_end_with_the_next_passing_run(spark):
+    runs = runs_frame(spark, [(f"r{h}", "D", "rs", "VALIDATION", ts(h), ts(h), "SUCCESS", 1, 0, None) for h in range(1, 8)])
+    outcomes = [("r1", "a", "Success"), ("r2", "a_min", "Failure"), ("r2", "a_max", "Success"), ("r3", "b", "Failure"), ("r4", "a", None),
+                ("r5", "a", "Success"), ("r6", "a", "failure"), ("r7", None, "Failure"), ("gone", "a", "Failure")]
+    rows = [(run, rule, "RANGE", "x", status, "", "Minimum", 1.0, ts(2)) for run, rule, status in outcomes]
+    for copies in (1, 3):
+        found = history.rule_incidents(runs, spark.createDataFrame(rows * copies, S.CONSTRAINT_RESULTS)).collect()
+        assert sorted(map(tuple, found), key=str) == [
+            ("D", "a", "r2", ts(2), 2, ts(5)), ("D", "a", "r6", ts(6), 1, None), ("D", "b", "r3", ts(3), 1, None)]
+
+
+def test_clean_history_is_kept_apart_by_dataset_and_stays_as_it_is(spark, sf001):
+    names = [S.T_RUNS, S.T_RESULTS, S.T_METRICS, S.T_BAD_ROWS]
+    given = {t: spark.read.parquet(f"{sf001}/{t}.parquet") for t in names}
+    for name in ("", None, "a/b=c"):
+        row = spark.createDataFrame([(name, "x", "Size", float("nan"), ts(1))] * 2, S.PROFILING_METRICS)
+        given[S.T_METRICS] = given[S.T_METRICS].unionByName(row)
+    first, second = new_folder(spark, "clean"), new_folder(spark, "clean")
+    found = compaction.compact_history(spark, given, first).collect()
+    removed = {t: sum(r["rows_before"] - r["rows_after"] for r in found if r["table_name"] == t) for t in names}
+    assert removed[S.T_RUNS] > 0 and removed[S.T_METRICS] >= 3
+    clean = {t: compaction.read_clean(spark, first, t, given[t].schema) for t in names}
+    for t in names[1:]:
+        assert clean[t].count() == given[t].distinct().count() and clean[t].exceptAll(given[t].distinct()).isEmpty()
+    assert compaction.read_clean(spark, first, S.T_METRICS, S.PROFILING_METRICS, "a/b=c").count() == 1
+    assert {(r["dataset_name"]) for r in found if r["table_name"] == S.T_METRICS} >= {"", None, "a/b=c"}
+    again = compaction.compact_history(spark, clean, second).collect()
+    assert all(r["rows_before"] == r["rows_after"] for r in again)

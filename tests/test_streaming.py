@@ -1,5 +1,6 @@
 import os
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -62,3 +63,24 @@ def test_streams_go_on_after_a_restart_and_revise_late_days(spark, sf001, tmp_pa
     sizes = found[1].where("metric_name = 'Size'").agg(F.sum("metric_value")).first()[0]
     assert sizes == fact.where("sale_timestamp is not null").count()
     assert found[2].count() == fact.count()
+
+
+def test_late_rows_move_a_day_but_not_its_first_result(spark, tmp_path):
+    schema = "sale_timestamp timestamp, total_amount double, ingested_at_ms long, note string"
+    noon, next_day = datetime(2025, 3, 1, 12), 1740873600000  # 2025-03-02 00:00 UTC in milliseconds
+    # made-up arrivals: a late row comes first, and one loaded in time comes after the restart
+    arrivals = [[(noon, 10.0, next_day, "x"), (noon, 20.0, next_day - 1, None), (None, 5.0, 1, "x"), (datetime(2025, 3, 5), 1.0, 1800000000000, "x")],
+                [(noon, 40.0, None, "x"), (noon, None, next_day + 5, "x")], []]
+    source, root = str(tmp_path / "sales"), str(tmp_path / "job")
+    for rows in arrivals:
+        df = spark.createDataFrame(rows, schema)
+        df.write.mode("append").parquet(source)
+        found = sales_stream.compare_late_arrivals(spark, source, df.schema, root)
+    got = {(r["sale_date"].day, r["column_name"], r["metric_name"]): tuple(r)[3:] for r in found.collect()}
+    assert got[1, "*", "Size"] == (2, 2.0, 4.0, 2.0)
+    assert got[1, "note", "Completeness"] == (2, 0.5, 0.75, 0.25)
+    assert got[1, "total_amount", "Minimum"] == (2, 20.0, 10.0, -10.0)
+    assert got[1, "total_amount", "Maximum"] == (2, 40.0, 40.0, 0.0)
+    assert got[5, "*", "Size"] == (1, 0.0, 1.0, 1.0)
+    assert got[5, "total_amount", "Mean"] == (1, None, 1.0, None) and got[5, "note", "Completeness"] == (1, None, 1.0, None)
+    assert len(got) == 2 * (1 + 4 + 4)
