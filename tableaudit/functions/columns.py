@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DataType, DecimalType, DoubleType, FloatType,
+from pyspark.sql.types import (AtomicType, BinaryType, BooleanType, DataType, DecimalType, DoubleType, FloatType,
                                IntegralType, NumericType, StringType)
 
 # to_json options for row snapshots: NULL fields are kept as null and
@@ -103,6 +103,15 @@ def distinct_text(df: DataFrame, name: str) -> Column:
     return F.to_json(F.struct(c.alias("v")))
 
 
+def key_text(c: Column, dtype: DataType) -> Column:
+    """A key's value as a string, so that keys of one type are equal exactly when their texts are."""
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return F.when(c == 0, F.lit("0.0")).otherwise(c.cast("string"))
+    if isinstance(dtype, BinaryType):
+        return F.base64(c)
+    return c.cast("string") if isinstance(dtype, AtomicType) else F.when(c.isNotNull(), F.to_json(F.struct(c.alias("v"))))
+
+
 def row_json(df: DataFrame) -> Column:
     """The whole row as a JSON object, NULL fields kept."""
     return F.to_json(F.struct(*[qcol(c) for c in df.columns]), ROW_JSON_OPTIONS)

@@ -22,7 +22,7 @@ from ..operators import anomalies, catalog, compaction, history, profile, synth,
 from ..operators.checks import Rule, check_outcomes, verify_rules
 from ..session import new_folder
 from ..sources.tables import Warehouse, export_csv, read_csv, scan_history
-from . import pipeline
+from . import pipeline, recheck
 
 STAR_TABLES = ["fact_sales", "dim_customers", "dim_products", "dim_stores"]
 STAR_KEYS = {"fact_sales": "sale_id", "dim_customers": "customer_id",
@@ -314,6 +314,11 @@ def bad_rows_capture(spark: SparkSession, data_dir: str) -> DataFrame:
         parents=lambda n: wh.read(n) if wh.exists(n) else None, **_stamp())
 
 
+def recheck_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every bad row on record: still open, fixed, gone or unknown."""
+    return recheck.recheck_bad_rows(_wh(spark, data_dir))
+
+
 def duplicate_key_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys of fact_sales and dim_customers with their row versions."""
     wh = _wh(spark, data_dir)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _STORE_CONF = "spark.tableaudit.store"
 
@@ -74,3 +74,10 @@ def store_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, prefix: str) -> str:
     """A fresh, not yet existing folder path under the store root."""
     return f"{store_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def store(df: DataFrame, prefix: str) -> DataFrame:
+    """The same rows, written under the store root and read again, so later steps don't compute them anew."""
+    path = new_folder(df.sparkSession, prefix)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
