@@ -1,262 +1,168 @@
-"""Language-model scores: word pairs smoothed by their words, with an automaton for the frequent ones."""
+"""Language-model scores: each bucket of texts is read by a backoff automaton of its own words and word pairs."""
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableaudit.llm.common import cut, mix, text_or_empty, word_hashes
 
-#: The token after a text's last word, and the context of its first.
-END = b""
 #: Tokens that every context is taken to have seen beforehand, dealt as words are without a context.
 PRIOR = 300
-_FLUSH = 300_000
-#: Marks the hash of a word that is no state.
-_RARE = np.uint64(1 << 63)
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
-#: Bytes of text whose pairs are weighed at once, and pairs that a task gathers before it deals them.
-_PART_BYTES, _GATHERED = 8_000_000, 2_000_000
+#: Keys of words are odd, those of pairs even.
+_WORD = np.uint64(1)
+#: The token after a text's last word, and the context of its first.
+_END = _WORD
+
+
+@dataclass
+class Grams:
+    """The tokens of several texts: `state` is each token's place in `words`, `step` its place in `pairs`.
+
+    pairs: sorted places a * len(words) + b of the word pairs that occur. Every text
+    ends with the end token, so the token before a text's first is always the end.
+    """
+
+    length: np.ndarray
+    words: np.ndarray
+    state: np.ndarray
+    pairs: np.ndarray
+    step: np.ndarray
+
+    @classmethod
+    def read(cls, texts: list[bytes]) -> Grams:
+        tokens = [np.append(w | _WORD, _END) for w in word_hashes(texts)]
+        words, state = np.unique(np.concatenate(tokens), return_inverse=True)
+        pairs, step = np.unique(np.roll(state, 1) * len(words) + state, return_inverse=True)
+        return cls(np.array([len(t) for t in tokens]), words, state, pairs, step)
+
+    def keys(self) -> np.ndarray:
+        """What words, then pairs, are called in every bucket."""
+        a, b = np.divmod(self.pairs, len(self.words))
+        return np.concatenate([self.words, mix(self.words[a] * _GOLD + self.words[b]) & ~_WORD]).view(np.int64)
+
+    def counts(self, trained: np.ndarray) -> np.ndarray:
+        """How often words, then pairs, occur in the texts marked as trained."""
+        used = np.repeat(trained, self.length)
+        return np.concatenate([np.bincount(self.state[used], minlength=len(self.words)),
+                               np.bincount(self.step[used], minlength=len(self.pairs))])
 
 
 @dataclass
 class Automaton:
-    """States are the frequent words; word k is state k, and -1 stands for any other word.
+    """A state per word, which stands for the context of that word, and one for the empty context.
 
-    arcs: sorted places a * len(words) + b of the frequent pairs; weights: log10
-    probability of word b in state a. A state without an arc for the next word fails
-    over to the empty context, which costs `fail` of the state and then the word's own
-    `alone`. Both end with a 0 for -1.
+    weights: log10 probability of the second word of each pair in the state of the
+    first, where `arcs` says that the pair was seen. A state without an arc for the next
+    word fails over to the empty context, which costs `fail` and then the word's `alone`.
     """
 
-    words: dict[bytes, int]
     alone: np.ndarray
+    fail: np.ndarray
     arcs: np.ndarray
     weights: np.ndarray
-    fail: np.ndarray
-    unit: float
 
-    def traverse(self, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Weight of every step from one state to the next, and whether it took an arc."""
-        weight = self.fail[before] + self.alone[state]
-        if not len(self.arcs):
-            return weight, np.zeros(len(state), bool)
-        step = np.where((before >= 0) & (state >= 0), before * len(self.words) + state, -1)
-        at = np.minimum(np.searchsorted(self.arcs, step), len(self.arcs) - 1)
-        known = self.arcs[at] == step
-        return np.where(known, self.weights[at], weight), known
+    @classmethod
+    def build(cls, grams: Grams, n: np.ndarray, whole: int) -> Automaton:
+        """n: counts of words, then pairs, in all training texts; whole: what word counts plus one add up to."""
+        single, double = np.split(n, [len(grams.words)])
+        a, b = np.divmod(grams.pairs, len(grams.words))
+        alone = np.log10((single + 1) / whole)
+        return cls(alone, np.log10(PRIOR / (single + PRIOR)), double > 0,
+                   np.log10((double + PRIOR * (single[b] + 1) / whole) / (single[a] + PRIOR)))
 
+    def traverse(self, grams: Grams) -> np.ndarray:
+        """The weight of every token from left to right; the state before a token is the word before it."""
+        failed = self.fail[np.roll(grams.state, 1)] + self.alone[grams.state]
+        return np.where(self.arcs[grams.step], self.weights[grams.step], failed)
 
-def _tokens(text: bytes) -> list[bytes]:
-    return [*text.lower().split(), END]
 
+_ROWS = "bucket long, doc_id long, text string, trained boolean, key long, n long"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            yield from batch.slice(at, 256).column("text").cast(pa.large_binary()).to_pylist()
 
+def _column(batch: pa.RecordBatch | pa.Table, name: str) -> list[bytes]:
+    return batch.column(name).cast(pa.large_binary()).to_pylist()
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
-    for text in _texts(batches):
-        counts.update(_tokens(text))
-        if len(counts) > _FLUSH:
-            yield pa.record_batch({"word": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
-            counts = Counter()
-    yield pa.record_batch({"word": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
 
-
-def _count_pairs(words: dict[bytes, int]):
+def _fill_buckets(bucket_bytes: int):
+    """The texts with their bucket's number, and a row for each word and pair of a bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def sums(parts: list[np.ndarray]) -> pa.RecordBatch:
-            pairs, n = np.unique(np.concatenate(parts), return_counts=True)
-            return pa.record_batch({"pair": pa.array(pairs), "n": pa.array(n)})
-
-        parts, size = [np.empty(0, np.int64)], 0
-        for text in _texts(batches):
-            codes = np.array([words.get(w, -1) for w in [END, *_tokens(text)]], np.int64)
-            both = (codes[1:] >= 0) & (codes[:-1] >= 0)
-            parts.append((codes[:-1] * len(words) + codes[1:])[both])
-            size += len(codes)
-            if size > 8_000_000:
-                yield sums(parts)
-                parts, size = [np.empty(0, np.int64)], 0
-        yield sums(parts)
-    return run
+        bucket, texts, trained, size = TaskContext.get().partitionId() << 32, [], [], 0
 
+        def rows(size: int, **columns: pa.Array) -> pa.RecordBatch:
+            types = {"bucket": pa.int64(), "doc_id": pa.int64(), "text": pa.string(), "trained": pa.bool_(), "key": pa.int64(), "n": pa.int64()}
+            return pa.record_batch({c: columns[c].cast(t) if c in columns else pa.nulls(size, t) for c, t in types.items()})
 
-def train(docs: DataFrame, word_share: int = 500_000, pair_share: int = 20_000) -> tuple[Automaton, int]:
-    """Count the words of the texts and build the automaton of the frequent ones: it, and the number of tokens.
+        def grams() -> pa.RecordBatch:
+            found = Grams.read(texts)
+            keys = found.keys()
+            return rows(len(keys), bucket=pa.array(np.full(len(keys), bucket)), key=pa.array(keys), n=pa.array(found.counts(np.array(trained))))
 
-    A word that makes up 1 / word_share of all tokens or more is in the automaton, and
-    so is a pair of words from 1 / pair_share on. There can't be more than word_share
-    and pair_share of them, however large the corpus is; score_texts counts all others.
-    """
-    texts = docs.select(text_or_empty().alias("text"))
-    counts = cut(texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    unit = math.log10(1 / (total + distinct + 1))
-    frequent = counts.where((F.col("n") * word_share >= total) | (F.length("word") == 0)).orderBy(F.desc("n"), "word").collect()
-    words = {bytes(r["word"]): k for k, r in enumerate(frequent)}
-    words.setdefault(END, len(words))
-    size = np.array([r["n"] for r in frequent] + [0] * (len(words) - len(frequent)), np.int64)
-    alone = np.log10(size + 1) + unit
-
-    heads = {w: k for w, k in words.items() if size[k] * pair_share >= total}
-    pairs = texts.mapInArrow(_count_pairs(heads), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    found = sorted((*divmod(r["pair"], len(heads)), r["n"]) for r in pairs.where(F.col("n") * pair_share >= total).collect())
-    a, b, n = np.array(found, np.int64).reshape(-1, 3).T
-    weights = np.log10((n + PRIOR * 10 ** alone[b]) / (size[a] + PRIOR))
-    fail = np.log10(PRIOR / (size + PRIOR))
-    return Automaton(words, np.append(alone, 0), a * len(words) + b, weights, np.append(fail, 0), unit), total
-
-
-_SUMS = "doc_id long, n_tokens long, n_known long, base double, score double"
-_SUM_TYPES = pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
-#: a pair's words (state or marked hash), its document, how often it is there, and 1 for a training text plus 2 for a null doc_id
-_PAIR = (np.uint64, np.uint64, np.int64, np.uint32, np.uint8)
-
-
-def _pack(columns: list[np.ndarray]) -> bytes:
-    """Columns as compressed bytes: first the lowest byte of all values, then the next."""
-    planes = [c.astype(t).view(np.uint8).reshape(len(c), -1).T for c, t in zip(columns, _PAIR)]
-    return pa.compress(np.concatenate(planes).tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(data: bytes, n: int) -> list[np.ndarray]:
-    widths = [np.dtype(t).itemsize for t in _PAIR]
-    planes = np.frombuffer(pa.decompress(data, sum(widths) * n, "zstd", asbytes=True), np.uint8).reshape(-1, n)
-    return [np.ascontiguousarray(p.T).view(t)[:, 0] for p, t in zip(np.split(planes, np.cumsum(widths)[:-1]), _PAIR)]
-
-
-def _starts(*columns: np.ndarray) -> np.ndarray:
-    """Where a row differs from the one before."""
-    change = np.zeros(len(columns[0]), bool)
-    change[:1] = True
-    for c in columns:
-        change[1:] |= c[1:] != c[:-1]
-    return np.flatnonzero(change)
-
-
-def _deal_pairs(gathered: list[list[np.ndarray]], parts: int) -> pa.RecordBatch:
-    """Pairs counted per document, a row for each part; all pairs that end in one rare word go to one part."""
-    a, b, doc, flags = map(np.concatenate, zip(*gathered))
-    part = (mix(np.where(b < _RARE, a * _GOLD + b, b)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
-    order = np.lexsort((a, b, part))
-    a, b, doc, flags, part = (c[order] for c in (a, b, doc, flags, part))
-    at = _starts(part, b, a, doc, flags)
-    times = np.diff(np.append(at, len(a)))
-    a, b, doc, flags, part = (c[at] for c in (a, b, doc, flags, part))
-    cuts = [*_starts(part), len(part)]
-    data = [_pack([c[i:j] for c in (a, b, doc, times, flags)]) for i, j in zip(cuts[:-1], cuts[1:])]
-    return pa.record_batch([pa.array(part[cuts[:-1]], pa.int64()), pa.array(np.diff(cuts), pa.int64()), pa.array(data, pa.binary()),
-                            pa.nulls(len(data), pa.list_(_SUM_TYPES))], names=["part", "n", "data", "sums"])
-
-
-def _score_batches(shared, parts: int):
-    """What the automaton knows of each text, and all pairs that it has no arc for."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: Automaton = shared.value
-        code, end = model.words.get, model.words[END]
-        gathered, size = [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = [_tokens(t) for t in part.column("text").cast(pa.large_binary()).to_pylist()]
-                length = np.array([len(t) for t in texts])
-                start = np.cumsum(length) - length
-                tokens = list(chain.from_iterable(texts))
-                state = np.fromiter(map(code, tokens, repeat(-1)), np.int64, len(tokens))
-                ids = state.astype(np.uint64)
-                rare = np.flatnonzero(state < 0)
-                ids[rare] = next(word_hashes([b" ".join([tokens[k] for k in rare])])) | _RARE
-                before, context = np.roll(state, 1), np.roll(ids, 1)
-                before[start] = context[start] = end
-                weight, known = model.traverse(before, state)
-                doc_id = part.column("doc_id")
-                sums = [doc_id, *map(pa.array, (length, np.add.reduceat((state >= 0).astype(np.int64), start), np.add.reduceat(model.alone[state], start), np.add.reduceat(weight, start)))]
-                sums = pa.StructArray.from_arrays(sums, fields=list(_SUM_TYPES))
-                where = int(ids.sum() % np.uint64(parts))
-                yield pa.record_batch([pa.array([where]), pa.array([0]), pa.array([b""]), pa.ListArray.from_arrays([0, len(sums)], sums)], names=["part", "n", "data", "sums"])
-
-                flags = np.array(part.column("trained").to_pylist(), np.uint8) + 2 * np.array(doc_id.is_null().to_pylist(), np.uint8)
-                owner = np.repeat(np.arange(len(texts)), length)[~known]
-                gathered.append([context[~known], ids[~known], np.array(doc_id.fill_null(0).to_pylist(), np.int64)[owner], flags[owner]])
-                size += len(owner)
-                if size > _GATHERED:
-                    yield _deal_pairs(gathered, parts)
-                    gathered, size = [], 0
-        if size:
-            yield _deal_pairs(gathered, parts)
+            for at in range(0, batch.num_rows, 64):
+                part = batch.slice(at, 64)
+                yield rows(len(part), bucket=pa.array(np.full(len(part), bucket)), **{c: part.column(c) for c in ("doc_id", "text", "trained")})
+                texts += _column(part, "text")
+                trained += part.column("trained").to_pylist()
+                size += part.column("text").nbytes
+                if size >= bucket_bytes:
+                    yield grams()
+                    bucket, texts, trained, size = bucket + 1, [], [], 0
+        if texts:
+            yield grams()
     return run
 
 
-def _weigh_pairs(shared):
-    """Sums per document of what the pairs of one part add to the scores."""
-    def run(table: pa.Table) -> pa.Table:
-        model: Automaton = shared.value
-        done = pa.Table.from_struct_array(pc.list_flatten(table["sums"].combine_chunks()).cast(_SUM_TYPES))
-        packed = [_unpack(data, n) for data, n in zip(table["data"].to_pylist(), table["n"].to_pylist()) if n]
-        if not packed:
-            return done
-        a, b, doc, times, flags = map(np.concatenate, zip(*packed))
-        order = np.lexsort((a, b))
-        a, b, doc, times, flags = (c[order] for c in (a, b, doc, times.astype(np.int64), flags))
-        trained = times * (flags & 1)
-
-        def counted(at: np.ndarray) -> np.ndarray:
-            return np.repeat(np.add.reduceat(trained, at), np.diff(np.append(at, len(a))))
-
-        rare, seen = b >= _RARE, counted(_starts(b))
-        own = np.where(rare, np.log10(seen + 1) + model.unit, model.alone[np.where(rare, 0, b).astype(np.int64)])
-        gain = np.log10(1 + counted(_starts(a, b)) / (PRIOR * 10 ** own))
-        # each word is the context of the next one, so what a rare word costs as a context is added where it stands itself
-        score = times * (gain + np.where(rare, own + np.log10(PRIOR / (seen + PRIOR)), 0))
-        out = [done]
-        for null in (False, True):
-            rows = np.flatnonzero((flags >= 2) == null)
-            if not len(rows):
-                continue
-            ids, owner = np.unique(doc[rows], return_inverse=True)
-            known, base, total = (np.bincount(owner, x[rows], len(ids)) for x in (times * (rare & (seen > 0)), times * own * rare, score))
-            out.append(pa.table([pa.nulls(len(ids), pa.int64()) if null else pa.array(ids), pa.array(np.zeros(len(ids), np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(total)], names=done.column_names))
-        return pa.concat_tables(out)
+def _score_bucket(total: int, distinct: int):
+    def run(docs: pa.Table, elsewhere: pa.Table) -> pa.Table:
+        if not len(docs):
+            return pa.table({"doc_id": pa.nulls(0, pa.int64()), **{c: pa.nulls(0, pa.int64()) for c in ("n_tokens", "n_known")},
+                             **{c: pa.nulls(0, pa.float64()) for c in ("base_score", "score")}})
+        grams = Grams.read(_column(docs, "text"))
+        n, keys = grams.counts(docs.column("trained").to_numpy()), grams.keys()
+        order = np.argsort(keys)
+        n[order[np.searchsorted(keys, elsewhere.column("key").to_numpy(), sorter=order)]] = elsewhere.column("total").to_numpy()
+        automaton = Automaton.build(grams, n, total + distinct + 1)
+        start = np.cumsum(grams.length) - grams.length
+        known = (n[: len(grams.words)] > 0).astype(np.int64)
+        return pa.table({"doc_id": docs.column("doc_id"), "n_tokens": grams.length, "n_known": np.add.reduceat(known[grams.state], start),
+                         "base_score": np.add.reduceat(automaton.alone[grams.state], start),
+                         "score": np.add.reduceat(automaton.traverse(grams), start)})
     return run
 
 
-def score_texts(docs: DataFrame, held_out: Column, **options) -> DataFrame:
-    """Score every whole text with a model of the texts for which held_out is false; options as in train.
+def score_texts(docs: DataFrame, held_out: Column, bucket_bytes: int = 8_000_000) -> DataFrame:
+    """Score every whole text with a model of the texts for which held_out is false.
 
     The model has all words and all pairs of words of those texts. A context counts as
     if it had seen PRIOR more tokens, dealt as words are without a context; words are
     smoothed by adding one.
 
-    Returns doc_id, n_tokens, n_known (tokens that the model has seen), train_tokens,
-    base_score (from words alone) and score (with contexts), as log10 probabilities.
-    A null text is empty and consists of its end. Rows that repeat a doc_id are scored
-    as one.
+    Returns a row for every row of docs, repeated ones too: doc_id, n_tokens, n_known
+    (tokens that the model has seen), train_tokens, base_score (from words alone) and
+    score (with contexts), as log10 probabilities. A null text is empty and consists of
+    its end.
 
-    Frequent pairs are scored where the text is read, by an automaton whose size has a
-    fixed limit. All others are counted per document and meet the same pairs of other
-    documents in one of many parts, which count and weigh them; what comes back is summed
-    per document. Words that are no states are known there by hashes of 63 bits.
+    Texts are put into buckets of about `bucket_bytes`. A bucket lists each of its words
+    and pairs once with its own count, and is told the count in all buckets where that
+    differs. From these it builds the automaton that reads its texts. So a frequent pair
+    costs a row per bucket, a rare one a row per occurrence at most, and no task holds
+    more than one bucket. Words and pairs are known by hashes of 63 bits.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"), (~F.coalesce(held_out, F.lit(False))).alias("trained"))
-    model, total = train(rows.where("trained"), **options)
-    parts = (rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // _PART_BYTES + 1
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    dealt = rows.mapInArrow(_score_batches(shared, parts), f"part long, n long, data binary, sums array<struct<{_SUMS}>>")
-    scored = dealt.groupBy("part").applyInArrow(_weigh_pairs(shared), _SUMS).groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), (F.sum("n_known") if total else F.lit(0).cast("long")).alias("n_known"),
-        F.sum("base").alias("base_score"), F.sum("score").alias("score"))
+    stored = cut(rows.mapInArrow(_fill_buckets(bucket_bytes), _ROWS))
+    grams = stored.where("key is not null").select("bucket", "key", "n")
+    words = grams.where("key & 1 = 1 and n > 0").groupBy("key").agg(F.sum("n").alias("n"))
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    elsewhere = grams.withColumn("total", F.sum("n").over(Window.partitionBy("key"))).where("total != n").select("bucket", "key", "total")
+    texts = stored.where("text is not null").select("bucket", "doc_id", "text", "trained")
+    scored = texts.groupBy("bucket").cogroup(elsewhere.groupBy("bucket")).applyInArrow(_score_bucket(total, distinct), _SCORES)
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))

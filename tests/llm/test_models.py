@@ -37,7 +37,7 @@ def test_scores_match_plain_counts(documents, odd_texts):
     assert cat["score"] > cat["base_score"]
 
 
-@pytest.mark.parametrize("options", [{}, {"word_share": 12, "pair_share": 12}])
+@pytest.mark.parametrize("options", [{}, {"bucket_bytes": 1000}])
 def test_scores_use_every_pair_of_the_training_texts(documents, odd_texts, options):
     draw = random.Random(4)
     texts = [*odd_texts, *(" ".join(f"w{int(draw.paretovariate(0.7))}" for _ in range(60)) for _ in range(80))]
@@ -55,6 +55,15 @@ def test_scores_use_every_pair_of_the_training_texts(documents, odd_texts, optio
         assert r["score"] == pytest.approx(score) and r["n_known"] == sum(w in words for w in tokens[1:])
 
 
+def test_rows_that_share_an_id_are_scored_apart(documents):
+    docs = documents(["a b a b", "b", None])
+    rows = lm_score.score_texts(docs.withColumn("doc_id", F.when(F.col("doc_id") < 3, 1)), F.lit(False)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"]) for r in rows) == [(0, 1), (1, 2), (1, 5)]
+    assert lm_score.score_texts(docs.limit(0), F.lit(False)).count() == 0
+    unseen = lm_score.score_texts(docs, F.lit(True)).collect()
+    assert len(unseen) == 3 and {(r["n_known"], r["train_tokens"], r["base_score"]) for r in unseen} == {(0, 0, 0.0)}
+
+
 def test_rates_meet_the_weights(documents, odd_texts):
     texts = ["the white whale went with two"] * 60 + ["käse über größe schön"] * 30 + list(odd_texts)
     docs = documents(texts)
