@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableaudit.llm.common import cut, mix, text_or_empty, word_hashes
@@ -46,7 +46,7 @@ class Grams:
     def keys(self) -> np.ndarray:
         """What words, then pairs, are called in every bucket."""
         a, b = np.divmod(self.pairs, len(self.words))
-        return np.concatenate([self.words, mix(self.words[a] * _GOLD + self.words[b]) & ~_WORD]).view(np.int64)
+        return np.concatenate([self.words, mix(self.words[a] * _GOLD + self.words[b]) & ~_WORD])
 
     def counts(self, trained: np.ndarray) -> np.ndarray:
         """How often words, then pairs, occur in the texts marked as trained."""
@@ -84,53 +84,88 @@ class Automaton:
         return np.where(self.arcs[grams.step], self.weights[grams.step], failed)
 
 
-_ROWS = "bucket long, doc_id long, text string, trained boolean, key long, n long"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-def _column(batch: pa.RecordBatch | pa.Table, name: str) -> list[bytes]:
-    return batch.column(name).cast(pa.large_binary()).to_pylist()
+def _pack(*columns: np.ndarray) -> bytes:
+    """Columns of 8-byte integers as compressed bytes: first the lowest byte of all values, then the next."""
+    planes = np.concatenate([c.astype(np.uint64).view(np.uint8).reshape(-1, 8).T for c in columns])
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, columns: int, n: int) -> list[np.ndarray]:
+    planes = np.frombuffer(pa.decompress(data, 8 * columns * n, "zstd", asbytes=True), np.uint8).reshape(columns, 8, n)
+    return [np.ascontiguousarray(p.T).view(np.uint64)[:, 0] for p in planes]
 
 
 def _fill_buckets(bucket_bytes: int):
-    """The texts with their bucket's number, and a row for each word and pair of a bucket."""
+    """One row per bucket of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, texts, trained, size = TaskContext.get().partitionId() << 32, [], [], 0
-
-        def rows(size: int, **columns: pa.Array) -> pa.RecordBatch:
-            types = {"bucket": pa.int64(), "doc_id": pa.int64(), "text": pa.string(), "trained": pa.bool_(), "key": pa.int64(), "n": pa.int64()}
-            return pa.record_batch({c: columns[c].cast(t) if c in columns else pa.nulls(size, t) for c, t in types.items()})
+        bucket, held, size = TaskContext.get().partitionId() << 32, [], 0
 
-        def grams() -> pa.RecordBatch:
-            found = Grams.read(texts)
-            keys = found.keys()
-            return rows(len(keys), bucket=pa.array(np.full(len(keys), bucket)), key=pa.array(keys), n=pa.array(found.counts(np.array(trained))))
+        def filled() -> pa.RecordBatch:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(pa.Table.from_batches(held).combine_chunks())
+            return pa.record_batch({"bucket": [bucket], "size": [size], "data": [sink.getvalue().to_pybytes()]})
 
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
-                part = batch.slice(at, 64)
-                yield rows(len(part), bucket=pa.array(np.full(len(part), bucket)), **{c: part.column(c) for c in ("doc_id", "text", "trained")})
-                texts += _column(part, "text")
-                trained += part.column("trained").to_pylist()
-                size += part.column("text").nbytes
+                held.append(batch.slice(at, 64))
+                size += held[-1].nbytes
                 if size >= bucket_bytes:
-                    yield grams()
-                    bucket, texts, trained, size = bucket + 1, [], [], 0
-        if texts:
-            yield grams()
+                    yield filled()
+                    bucket, held, size = bucket + 1, [], 0
+        if held:
+            yield filled()
+    return run
+
+
+def _open_bucket(data: bytes) -> tuple[pa.Table, Grams]:
+    docs = pa.ipc.open_stream(data).read_all()
+    return docs, Grams.read(docs.column("text").cast(pa.large_binary()).to_pylist())
+
+
+def _deal_counts(parts: int):
+    """The sorted keys of each bucket and their counts in it, a row for every range of keys."""
+    limits = np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                docs, grams = _open_bucket(batch.column("data")[at].as_py())
+                keys, n = grams.keys(), grams.counts(docs.column("trained").to_numpy())
+                order = np.argsort(keys)
+                keys, n = keys[order], n[order]
+                cuts = [0, *np.searchsorted(keys, limits), len(keys)]
+                some = [(p, i, j) for p, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if i < j]
+                yield pa.record_batch({
+                    "bucket": pa.array([batch.column("bucket")[at].as_py()] * len(some), pa.int64()), "part": pa.array([p for p, _, _ in some], pa.int64()),
+                    "n": pa.array([j - i for _, i, j in some], pa.int64()),
+                    "data": pa.array([_pack(np.diff(keys[i:j], prepend=np.uint64(0)), n[i:j]) for _, i, j in some], pa.binary())})
     return run
 
 
-def _score_bucket(total: int, distinct: int):
-    def run(docs: pa.Table, elsewhere: pa.Table) -> pa.Table:
-        if not len(docs):
-            return pa.table({"doc_id": pa.nulls(0, pa.int64()), **{c: pa.nulls(0, pa.int64()) for c in ("n_tokens", "n_known")},
-                             **{c: pa.nulls(0, pa.float64()) for c in ("base_score", "score")}})
-        grams = Grams.read(_column(docs, "text"))
-        n, keys = grams.counts(docs.column("trained").to_numpy()), grams.keys()
-        order = np.argsort(keys)
-        n[order[np.searchsorted(keys, elsewhere.column("key").to_numpy(), sorter=order)]] = elsewhere.column("total").to_numpy()
-        automaton = Automaton.build(grams, n, total + distinct + 1)
+def _add_counts(dealt: pa.Table) -> pa.Table:
+    """For every bucket the counts of its keys in all buckets; the first row also has the tokens and distinct words."""
+    size = dealt.column("n").to_numpy()
+    sent = [_unpack(data, 2, n) for data, n in zip(dealt.column("data").to_pylist(), size)]
+    keys, place = np.unique(np.concatenate([np.cumsum(k, dtype=np.uint64) for k, _ in sent]), return_inverse=True)
+    total = np.bincount(place, np.concatenate([n for _, n in sent])).astype(np.int64)
+    words = total[(keys & _WORD == _WORD) & (total > 0)]
+    first = np.arange(len(size)) == 0
+    return pa.table({"bucket": dealt.column("bucket"), "part": dealt.column("part"), "n": size,
+                     "data": pa.array([_pack(t) for t in np.split(total[place], np.cumsum(size)[:-1])], pa.binary()),
+                     "tokens": first * words.sum(), "words": first * len(words)})
+
+
+def _score_bucket(tokens: int, words: int):
+    def run(bucket: pa.Table, counts: pa.Table) -> pa.Table:
+        docs, grams = _open_bucket(bucket.column("data")[0].as_py())
+        counts = counts.sort_by("part")
+        n = np.empty(len(grams.words) + len(grams.pairs), np.int64)
+        n[np.argsort(grams.keys())] = np.concatenate([_unpack(d, 1, k)[0] for d, k in zip(counts.column("data").to_pylist(), counts.column("n").to_pylist())])
+        automaton = Automaton.build(grams, n, tokens + words + 1)
         start = np.cumsum(grams.length) - grams.length
         known = (n[: len(grams.words)] > 0).astype(np.int64)
         return pa.table({"doc_id": docs.column("doc_id"), "n_tokens": grams.length, "n_known": np.add.reduceat(known[grams.state], start),
@@ -139,7 +174,7 @@ def _score_bucket(total: int, distinct: int):
     return run
 
 
-def score_texts(docs: DataFrame, held_out: Column, bucket_bytes: int = 8_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, bucket_bytes: int = 16_000_000) -> DataFrame:
     """Score every whole text with a model of the texts for which held_out is false.
 
     The model has all words and all pairs of words of those texts. A context counts as
@@ -151,18 +186,19 @@ def score_texts(docs: DataFrame, held_out: Column, bucket_bytes: int = 8_000_000
     score (with contexts), as log10 probabilities. A null text is empty and consists of
     its end.
 
-    Texts are put into buckets of about `bucket_bytes`. A bucket lists each of its words
-    and pairs once with its own count, and is told the count in all buckets where that
-    differs. From these it builds the automaton that reads its texts. So a frequent pair
-    costs a row per bucket, a rare one a row per occurrence at most, and no task holds
-    more than one bucket. Words and pairs are known by hashes of 63 bits.
+    Texts are stored in buckets of about `bucket_bytes`. A bucket sends each of its words
+    and pairs once, with its own count, to the part that adds up this range of keys, and
+    gets the counts in all buckets back. From these it builds the automaton that reads
+    its texts. So the data sent grow with the texts, a frequent pair costs no more than
+    an entry per bucket, and no task holds more than one bucket or part. Words and pairs
+    are known by hashes of 63 bits.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"), (~F.coalesce(held_out, F.lit(False))).alias("trained"))
-    stored = cut(rows.mapInArrow(_fill_buckets(bucket_bytes), _ROWS))
-    grams = stored.where("key is not null").select("bucket", "key", "n")
-    words = grams.where("key & 1 = 1 and n > 0").groupBy("key").agg(F.sum("n").alias("n"))
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    elsewhere = grams.withColumn("total", F.sum("n").over(Window.partitionBy("key"))).where("total != n").select("bucket", "key", "total")
-    texts = stored.where("text is not null").select("bucket", "doc_id", "text", "trained")
-    scored = texts.groupBy("bucket").cogroup(elsewhere.groupBy("bucket")).applyInArrow(_score_bucket(total, distinct), _SCORES)
-    return scored.withColumn("train_tokens", F.lit(total).cast("long"))
+    buckets = cut(rows.mapInArrow(_fill_buckets(bucket_bytes), "bucket long, size long, data binary"))
+    parts = (buckets.agg(F.sum("size")).first()[0] or 0) // bucket_bytes + 1
+    dealt = buckets.select("bucket", "data").mapInArrow(_deal_counts(parts), "bucket long, part long, n long, data binary")
+    counts = cut(dealt.groupBy("part").applyInArrow(_add_counts, "bucket long, part long, n long, data binary, tokens long, words long"))
+    tokens, words = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    own = counts.select("bucket", "part", "n", "data").groupBy("bucket")
+    scored = buckets.select("bucket", "data").groupBy("bucket").cogroup(own).applyInArrow(_score_bucket(tokens, words), _SCORES)
+    return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))
