@@ -270,7 +270,7 @@ class CatalogSnapshot:
         return rules_from_rows(self.rules.get(ruleset_id, [])) if ruleset_id else []
 
 
-def _work_for(wh: Warehouse, snap: CatalogSnapshot, dataset: str, runs) -> ValidationWork | None:
+def work_for(wh: Warehouse, snap: CatalogSnapshot, dataset: str, runs) -> ValidationWork | None:
     """The work item of a dataset, or None when its registry row, key,
     table, active ruleset or rules are missing."""
     d = next((x for x in snap.datasets if x.name == dataset), None)
@@ -298,7 +298,7 @@ def validate_dataset_batch(spark: SparkSession, wh: Warehouse, dataset: str,
     snap = CatalogSnapshot(wh)
     day = _parse_day(batch_date)
     run_id = run_id or f"VAL-{dataset}-{day}-{uuid.uuid4().hex[:8]}"
-    work = _work_for(wh, snap, dataset, [(run_id, day, run_ts)])
+    work = work_for(wh, snap, dataset, [(run_id, day, run_ts)])
     if work is None:
         return None
     return run_validations(spark, wh, [work], run_ts, parent_resolver(wh, snap.datasets))
@@ -318,7 +318,7 @@ def validate_datasets(spark: SparkSession, wh: Warehouse, names: list[str] | Non
     works = []
     for name in names:
         try:
-            w = _work_for(wh, snap, name, [(f"VAL-{name}-{day}-{uuid.uuid4().hex[:8]}", day,
+            w = work_for(wh, snap, name, [(f"VAL-{name}-{day}-{uuid.uuid4().hex[:8]}", day,
                                             run_ts)])
         except Exception as exc:  # one dataset's failure must not stop the others
             log.warning("validation of %s failed: %s", name, exc)
@@ -367,7 +367,7 @@ def resume_stopped_validations(spark: SparkSession, wh: Warehouse,
         groups.setdefault(r["dataset_name"], []).append(r)
     works = []
     for name, runs in groups.items():
-        w = _work_for(wh, snap, name,
+        w = work_for(wh, snap, name,
                       [(r["run_id"], r["batch_date"], r["started_at"]) for r in runs])
         if w is not None:
             works.append(w)
@@ -594,19 +594,32 @@ def author_rules_from_profile(spark: SparkSession, wh: Warehouse, dataset: str =
                         "max_value", "allowed_values", "pattern", "ruleset_id")
 
 
+def last_completeness(history: DataFrame) -> DataFrame:
+    """Each column's completeness in its dataset's last stored profile, as ``previous``."""
+    latest = history.groupBy("dataset_name").agg(F.max("run_ts").alias("_ts"))
+    return (history.join(latest, (history["dataset_name"] == latest["dataset_name"])
+                         & (history["run_ts"] == latest["_ts"]), "left_semi")
+            .where(F.lower("metric_name") == "completeness")
+            .groupBy("dataset_name", "column_name")
+            .agg(F.max("metric_value").alias("previous")))
+
+
+def completeness_drops(previous: DataFrame, current: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """Columns with both values, flagged where completeness fell by the threshold or more."""
+    drop = F.round(F.col("previous") - F.col("current"), 9)
+    return (previous.join(current, ["dataset_name", "column_name"])
+            .select("dataset_name", "column_name", "previous", "current", drop.alias("drop"),
+                    F.coalesce((F.col("previous") > 0) & ~F.isnan("previous")
+                               & (drop >= threshold), F.lit(False)).alias("flagged")))
+
+
 def profile_drift_check(spark: SparkSession, wh: Warehouse, tables: list[str],
                         threshold: float = 0.1, run_ts: datetime | None = None) -> DataFrame:
     """Current completeness of each active dataset's table against the last
     stored profile; the new profile is appended after the comparison."""
     run_ts = run_ts or now_utc()
     datasets = [d for d in registry(wh) if d.object_name in tables and wh.exists(d.object_name)]
-    history = wh.read(S.T_METRICS)
-    latest = history.groupBy("dataset_name").agg(F.max("run_ts").alias("_ts"))
-    previous = (history.join(latest, (history["dataset_name"] == latest["dataset_name"])
-                             & (history["run_ts"] == latest["_ts"]), "left_semi")
-                .where(F.lower("metric_name") == "completeness")
-                .groupBy("dataset_name", "column_name")
-                .agg(F.max("metric_value").alias("previous")))
+    previous = last_completeness(wh.read(S.T_METRICS))
     parts = []
     for d in datasets:
         cur = profile_columns(wh.read(d.object_name), ("completeness",))
@@ -618,12 +631,7 @@ def profile_drift_check(spark: SparkSession, wh: Warehouse, tables: list[str],
     current = parts[0]
     for p in parts[1:]:
         current = current.unionByName(p)
-    drop = F.round(F.col("previous") - F.col("current"), 9)
-    compared = (previous.join(current, ["dataset_name", "column_name"])
-                .select("dataset_name", "column_name", "previous", "current", drop.alias("drop"),
-                        F.coalesce((F.col("previous") > 0) & ~F.isnan("previous")
-                                   & (drop >= threshold), F.lit(False)).alias("flagged")))
-    compared = compared.checkpoint()
+    compared = completeness_drops(previous, current, threshold).checkpoint()
     profile_datasets(spark, wh, run_ts, [d.name for d in datasets])
     return compared
 

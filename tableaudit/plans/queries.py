@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
-from ..operators import anomalies, catalog, compaction, history, profile, synth, transforms, violations
+from ..operators import anomalies, catalog, compaction, explain, history, profile, relations, synth, transforms, violations
 from ..operators.checks import Rule, check_outcomes, verify_rules
 from ..session import new_folder
 from ..sources.tables import Warehouse, export_csv, read_csv, scan_history
-from . import pipeline, recheck
+from . import nightly, pipeline, publish, recheck, revalidate
 
 STAR_TABLES = ["fact_sales", "dim_customers", "dim_products", "dim_stores"]
 STAR_KEYS = {"fact_sales": "sale_id", "dim_customers": "customer_id",
@@ -319,6 +319,34 @@ def recheck_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return recheck.recheck_bad_rows(_wh(spark, data_dir))
 
 
+def explain_failures(spark: SparkSession, data_dir: str, dataset: str = "FACT_SALES") -> DataFrame:
+    """How often each channel, region, category and other attribute value breaks each active sales rule."""
+    wh = _wh(spark, data_dir)
+    sales, datasets = wh.read("fact_sales"), pipeline.registry(wh)
+    faulty = catalog.audit_rules(wh.read(S.T_RULES), _schema_catalog(spark, wh)).select("rule_id")
+    excluded = {r["rule_id"] for r in faulty.collect()}
+    ruleset = pipeline.active_ruleset(wh, dataset)
+    rules = [r for r in pipeline.ruleset_rules(wh, ruleset) if r.rule_id not in excluded] if ruleset else []
+    attributes = {c: F.col(c) for c in ("channel", "payment_method", "status", "currency")}
+    attributes["sale_date"] = transforms.utc_date(F.col("sale_timestamp"))
+    lookups = [explain.Lookup("region", "store_id", wh.read("dim_stores"), "store_id", "region"),
+               explain.Lookup("category", "product_id", wh.read("dim_products"), "product_id", "category")]
+    return explain.explain_failures(sales, "sale_id", rules, attributes, lookups, pipeline.parent_resolver(wh, datasets))
+
+
+def discover_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of star-table columns that share values, with how well one could refer to the other."""
+    wh = _wh(spark, data_dir)
+    return relations.discover_foreign_keys({name: wh.read(name) for name in STAR_TABLES})
+
+
+def publish_clean_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star tables split into clean tables and quarantined rows, with the rules each row breaks."""
+    wh = _wh(spark, data_dir)
+    tables = {name: wh.read(name) for name in publish.STAR_RULES}
+    return publish.publication_report(publish.publish_clean_tables(tables, publish.STAR_RULES, new_folder(spark, "clean-star")))
+
+
 def duplicate_key_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys of fact_sales and dim_customers with their row versions."""
     wh = _wh(spark, data_dir)
@@ -589,6 +617,16 @@ def validate_datasets(spark: SparkSession, data_dir: str,
                                       DEFAULT_RUN_TS)
 
 
+def revalidate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past sale day judged again by today's rules, beside its stored verdicts."""
+    return revalidate.revalidate_history(_wh(spark, data_dir, write=True), "FACT_SALES", DEFAULT_RUN_TS)
+
+
+def nightly_quality_run(spark: SparkSession, data_dir: str, batch_date: str = DEFAULT_BATCH) -> DataFrame:
+    """Every active dataset profiled, compared with its history and validated for 2025-06-15."""
+    return nightly.nightly_quality_run(_wh(spark, data_dir, write=True), batch_date, STAR_TABLES, DEFAULT_RUN_TS)
+
+
 def resume_stopped_validations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redo the validation runs that never finished."""
     return pipeline.resume_stopped_validations(spark, _wh(spark, data_dir, write=True),
