@@ -289,14 +289,8 @@ def bad_rows_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def bad_rows_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales whose customer, product or store is NULL or unknown, per rule."""
     wh = _wh(spark, data_dir)
-    fact = wh.read("fact_sales")
-    parts = [violations.bad_rows_orphans(fact, col, wh.read(parent), parent, col, "sale_id",
-                                         rule_id=rid, **_stamp())
-             for rid, col, parent in FACT_FOREIGN_KEYS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rules = [Rule(rid, "FOREIGN_KEY", col, ref_table=parent, ref_column=col) for rid, col, parent in FACT_FOREIGN_KEYS]
+    return violations.bad_rows(wh.read("fact_sales"), rules, "sale_id", parents=wh.read, **_stamp())
 
 
 CAPTURE_DEFAULT = VERIFY_DEFAULT + [
@@ -554,24 +548,32 @@ def run_sql(spark: SparkSession, tables: dict[str, DataFrame], query: str,
 
 
 def sql_query(spark: SparkSession, data_dir: str, query: str | None = None) -> DataFrame:
-    """Ad hoc SQL over fact_sales and the run history (default: failures per
-    dataset and rule type)."""
+    """Ad hoc SQL over fact_sales, the run history and the rules (default: each
+    sale day's volume beside the outcome of the checks that ran on that day)."""
     wh = _wh(spark, data_dir)
     names = ["fact_sales", S.T_RUNS, S.T_RESULTS, S.T_RULES]
-    return run_sql(spark, {n: wh.read(n) for n in names}, query or SALES_FAILURES_SQL)
-
-
-# Failures per dataset and normalized rule type over every finished run.
-SALES_FAILURES_SQL = """
-SELECT r.dataset_name,
-       upper(trim(coalesce(k.rule_type, 'UNKNOWN'))) AS rule_type,
-       count(*) AS results,
-       count_if(c.status <> 'Success') AS failed
-FROM dq_constraint_results c
-JOIN (SELECT DISTINCT run_id, dataset_name FROM dq_runs
-      WHERE upper(trim(status)) <> 'RUNNING') r ON c.run_id = r.run_id
-LEFT JOIN dq_rules k ON regexp_replace(c.rule_id, '_(min|max)$', '') = k.rule_id
-GROUP BY r.dataset_name, upper(trim(coalesce(k.rule_type, 'UNKNOWN')))
+    return run_sql(spark, {n: wh.read(n) for n in names}, query or SALES_AND_CHECKS_SQL)
+
+
+# Stored results may be repeated, so a constraint of a run counts once.
+SALES_AND_CHECKS_SQL = """
+WITH sales AS (
+  SELECT to_date(sale_timestamp) AS day, count(*) AS sales, max(total_amount) AS largest_sale
+  FROM fact_sales WHERE sale_timestamp IS NOT NULL GROUP BY ALL
+), outcomes AS (
+  SELECT run_id, rule_id, bool_and(status = 'Success') AS passed FROM dq_constraint_results GROUP BY ALL
+), checks AS (
+  SELECT to_date(r.started_at) AS day, count(*) AS checks, count_if(NOT o.passed) AS failed,
+         count(DISTINCT CASE WHEN NOT o.passed THEN k.column_name END) AS failing_columns
+  FROM (SELECT DISTINCT run_id, started_at FROM dq_runs
+        WHERE dataset_name = 'FACT_SALES' AND upper(trim(status)) <> 'RUNNING') r
+  JOIN outcomes o ON o.run_id = r.run_id
+  LEFT JOIN dq_rules k ON k.rule_id = regexp_replace(o.rule_id, '_(min|max)$', '')
+  GROUP BY ALL
+)
+SELECT s.day, s.sales, s.largest_sale, coalesce(c.checks, 0) AS checks, coalesce(c.failed, 0) AS failed,
+       coalesce(c.failing_columns, 0) AS failing_columns
+FROM sales s LEFT JOIN checks c ON c.day = s.day
 """
 
 

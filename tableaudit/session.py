@@ -18,16 +18,18 @@ _STORE_CONF = "spark.tableaudit.store"
 
 
 def build_session(master: str = "local[8]", app: str = "tableaudit",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the settings the library is tuned for.
 
     AQE re-plans joins from measured sizes (broadcasting only sides that turn
     out small), coalesces shuffle partitions and splits skewed partitions.
-    Timestamps are read and printed in UTC.
+    Timestamps are read and printed in UTC. A local session shuffles into 8 parts
+    unless told otherwise; a cluster keeps its own setting.
     """
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
     builder = (
         SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -35,6 +37,8 @@ def build_session(master: str = "local[8]", app: str = "tableaudit",
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -116,3 +116,15 @@ def test_nightly_run_reports_every_dataset_whatever_fails(spark, tmp_path):
                      "NO_RULES": (True, *nothing)}
     kinds = Counter((r["dataset_name"], r["run_type"], r["status"]) for r in spark.read.parquet(wh.write_path(S.T_RUNS)).collect())
     assert kinds["SALES", "PROFILING", "SUCCESS"] == kinds["SALES", "VALIDATION", "COMPLETED_WITH_ERRORS"] == 1
+
+
+def test_drift_is_measured_against_the_last_stored_profile(spark, tmp_path):
+    metric = [("SALES", "amount", "completeness", v, datetime(2025, m, 1)) for v, m in ((1.0, 1), (0.6, 5), (0.5, 5))]
+    metric += [("SALES", c, "Completeness", v, datetime(2025, 5, 1)) for c, v in (("sale_id", 1.0), ("gone", 1.0), ("sale_timestamp", float("nan")))]
+    wh = _warehouse(spark, tmp_path, {
+        "fact_sales": ([(1, NOW, 5.0), (None, NOW, None)], SALES), S.T_DATASETS: ([_dataset("SALES", "fact_sales")], S.DATASETS),
+        S.T_METRICS: (metric, S.PROFILING_METRICS)})
+    found = {r["column_name"]: (r["previous"], r["current"], r["flagged"]) for r in pipeline.profile_drift_check(spark, wh, ["fact_sales"], 0.1, NOW).collect()}
+    assert found.pop("sale_timestamp")[1:] == (1.0, False)
+    assert found == {"amount": (0.6, 0.5, True), "sale_id": (1.0, 0.5, True)}
+    assert wh.read(S.T_METRICS).where("metric_name = 'Completeness'").count() == 6

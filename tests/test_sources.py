@@ -1,9 +1,12 @@
 import json
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from tableaudit import schemas as S
+from tableaudit.plans import queries
 from tableaudit.session import new_folder
-from tableaudit.sources import registry, rule_files
+from tableaudit.sources import registry, rule_files, tables
 
 
 def test_datasets_are_read_by_their_source_type(spark):
@@ -47,3 +50,21 @@ def test_rule_files_of_every_shape(spark):
     assert got["6"] == ("DOMAIN", "c", "WARNING", None, -1.0, None, ["x"], None, True)
     reasons = spark.read.parquet(f"{root}/rejected").select("shape", F.col("reason")).collect()
     assert sorted(map(tuple, reasons)) == [("authored", "no rule type"), ("authored", "not a JSON object"), ("suite", "unsupported rule type hasEntropy")]
+
+
+def test_registered_tables_are_counted_and_unknown_ones_skipped(spark, sf001):
+    found = {r["dataset_name"]: (r["rows"], r["columns"]) for r in queries.scan_dataset(spark, sf001).collect()}
+    fact = spark.read.parquet(f"{sf001}/fact_sales.parquet")
+    assert found["FACT_SALES"] == found["SALES_FACT_DAILY"] == (fact.count(), len(fact.columns))
+    assert "RETURNS_DAILY" not in found
+
+
+def test_appended_metrics_are_read_back_from_their_dataset_only(spark, tmp_path):
+    rows = [(d, "c", "Size", float(k), datetime(2025, 1, k + 1)) for k in range(3) for d in ("A", "B/é")]
+    metrics = spark.createDataFrame(rows, S.PROFILING_METRICS)
+    path = str(tmp_path / "history")
+    for _ in range(2):
+        tables.append_results(metrics, path, partition_by=["dataset_name"])
+    back = tables.scan_history(spark, path, S.PROFILING_METRICS, "B/é", start=datetime(2025, 1, 2))
+    assert "PartitionFilters: [isnotnull(dataset_name" in back._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["metric_value"] for r in back.collect()) == [1.0, 1.0, 2.0, 2.0]
