@@ -150,13 +150,16 @@ class Encoder:
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         pieces = [[p.encode() for p in self.split(chunk)] for chunk in chunks]
-        ids: dict[bytes, bytes] = {}
+        distinct = {p for some in pieces for p in some}
+        # a piece that is a token itself is never merged from parts
+        ids = {p: np.int32(self.ranks[p]).tobytes() for p in distinct if p in self.ranks}
+        distinct.difference_update(ids)
         # pieces of like length share a table, which then has few empty cells
-        short = sorted({p for some in pieces for p in some if len(p) < _SHORT - 1}, key=len)
+        short = sorted((p for p in distinct if len(p) < _SHORT - 1), key=len)
         for at in range(0, len(short), 4096):
             some = short[at : at + 4096]
             ids.update(zip(some, self.short(some)))
-        for piece in {p for some in pieces for p in some if len(p) >= _SHORT - 1}:
+        for piece in (p for p in distinct if len(p) >= _SHORT - 1):
             ids[piece] = np.array(merge_piece(piece, self.ranks), np.int32).tobytes()
         return [b"".join(map(ids.__getitem__, some)) for some in pieces]
 

@@ -45,6 +45,16 @@ def unescape(text: Column, template: dict[str, Turn] = TEMPLATE) -> Column:
     return F.replace(reduce(lambda x, m: F.replace(x, F.lit(m[0] + "\\" + m[1:]), F.lit(m)), _marks(template), text), F.lit("\\\\"), F.lit("\\"))
 
 
+def _on_one_line(role: Column) -> Column:
+    """A role without line breaks: ~1 stands for one, and ~0 for ~."""
+    return F.replace(F.replace(role, F.lit("~"), F.lit("~0")), F.lit("\n"), F.lit("~1"))
+
+
+def _with_lines(role: Column) -> Column:
+    """The inverse of _on_one_line."""
+    return F.replace(F.replace(role, F.lit("~1"), F.lit("\n")), F.lit("~0"), F.lit("~"))
+
+
 def format_chats(turns: DataFrame, template: dict[str, Turn] = TEMPLATE, first: tuple[str, ...] = FIRST) -> DataFrame:
     """One formatted text per conversation of turns (conv_id, turn, role, text).
 
@@ -54,7 +64,7 @@ def format_chats(turns: DataFrame, template: dict[str, Turn] = TEMPLATE, first:
     are the roles, accepts its turns; invalid ones are formatted all the same.
 
     Turns are in order of their number, equal numbers by role and text. Null texts
-    and roles count as empty; a line break in an unknown role becomes a blank.
+    and roles count as empty.
     """
     row = F.struct("turn", F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
                    F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -74,7 +84,7 @@ def format_chats(turns: DataFrame, template: dict[str, Turn] = TEMPLATE, first:
         return F.struct(text.alias("text"), learned.alias("learned"))
 
     def written(t: Column) -> Column:
-        other = F.concat(escape(F.replace(t["role"], F.lit("\n"), F.lit(" ")), template), F.lit("\n"))
+        other = F.concat(escape(_on_one_line(t["role"]), template), F.lit("\n"))
         named = F.when(t["role"].isin([r for r in template if r]), F.lit("")).otherwise(other)
         return F.array(segment(F.concat(of(t["role"], "opens"), named), F.lit(False)),
                        segment(escape(t["text"], template), of(t["role"], "learned")),
@@ -92,7 +102,7 @@ def read_turns(formatted: Column, template: dict[str, Turn] = TEMPLATE) -> Colum
     def turn(piece: Column) -> Column:
         rest = F.substring(piece, len(template[""].opens) + 1, 2_147_483_647)
         line = F.instr(rest, "\n")
-        out = F.struct(unescape(F.left(rest, line - 1), template).alias("role"), unescape(F.substring(rest, line + 1, F.length(rest)), template).alias("text"))
+        out = F.struct(_with_lines(unescape(F.left(rest, line - 1), template)).alias("role"), unescape(F.substring(rest, line + 1, F.length(rest)), template).alias("text"))
         for name, t in template.items():
             if name:
                 text = F.substring(piece, len(t.opens) + 1, 2_147_483_647)

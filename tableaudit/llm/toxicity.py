@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,16 +23,56 @@ THREATS = ("kill", "murder", "strangle", "stab", "shoot", "destroy", "hurt", "t
 TARGETS = frozenset("you your yours u he she they them him her du dich dir ihr euch sie tu toi vous te ti usted ustedes ellos".split())
 NEGATIONS = frozenset("not never no isn aren wasn don doesn didn without nicht kein keine nie pas jamais nunca".split())
 REPORTS = frozenset("said says called calls wrote quoted reported according claimed sagte nannte disait appelait dijo llamó".split())
-INTENT = frozenset("will ll gonna going shall want werde will vais voy".split())
+INTENT_WORDS = frozenset("will ll gonna going shall want werde will vais voy".split())
 
 _WORD = re.compile(r"[^\W\d_]+")
 _CLAUSE = re.compile(r"[.!?;:\n]+")
 _HEAD = 4
+#: The first letters of every word that is long enough to be a stem.
+_HEADS = re.compile(r"([^\W\d_]{%d})[^\W\d_]*" % _HEAD)
+
+
+#: What a word is to the grammar; all but the first two are only passed on between transducers.
+INSULT, THREAT, TARGET, NEGATION, REPORT, INTENT, OTHER = SYMBOLS = ("insult", "threat", "target", "negation", "report", "intent", "other")
+MATCHES = (INSULT, THREAT)
+_CONTROLS = {word: symbol for words, symbol in ((TARGETS, TARGET), (INTENT_WORDS, INTENT), (REPORTS, REPORT), (NEGATIONS, NEGATION)) for word in words}
+
+
+@dataclass(frozen=True)
+class Transducer:
+    """A deterministic weighted transducer over SYMBOLS that starts in state 0.
+
+    arcs: (state, symbol) to the next state, the symbol passed on and a factor for the
+    odds of a match. ends: by state and kind of match, the factor at the end of a clause.
+    """
+
+    arcs: dict[tuple[int, str], tuple[int, str, float]]
+    ends: dict[int, dict[str, float]]
+
+
+def transducer(states: int, step: Callable[[int, str], tuple[int, str, float]], end: Callable[[int, str], float] = lambda s, m: 1.0) -> Transducer:
+    """The transducer of so many states that a rule for its arcs, and one for its ends, describe."""
+    return Transducer({(s, x): step(s, x) for s in range(states) for x in SYMBOLS}, {s: {m: end(s, m) for m in MATCHES} for s in range(states)})
+
+
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """One transducer that does what `second` does with the output of `first`; only states that can be reached are kept."""
+    number, arcs, ends = {(0, 0): 0}, {}, {}
+    for pair in (reached := [(0, 0)]):
+        for symbol in SYMBOLS:
+            a, between, x = first.arcs[pair[0], symbol]
+            b, out, y = second.arcs[pair[1], between]
+            if (a, b) not in number:
+                number[a, b] = len(number)
+                reached.append((a, b))
+            arcs[number[pair], symbol] = number[a, b], out, x * y
+        ends[number[pair]] = {m: first.ends[pair[0]][m] * second.ends[pair[1]][m] for m in MATCHES}
+    return Transducer(arcs, ends)
 
 
 @dataclass
 class Grammar:
-    """Weighted transducers over the words of a clause, composed into one left-to-right pass.
+    """Five weighted transducers, composed into one that reads a clause from left to right.
 
     terms: chance that a text with this stem is toxic. A negation reaches over the next
     `reach` words, reported speech to the end of its clause, and a target over the whole
@@ -46,10 +87,20 @@ class Grammar:
     reach: int = 3
     heads: frozenset = field(init=False)
     longest: int = field(init=False)
+    steps: list[dict[str, tuple[int, str, float]]] = field(init=False)
+    ends: list[dict[str, float]] = field(init=False)
 
     def __post_init__(self):
         self.heads = frozenset(t[:_HEAD] for t in (*self.terms, *THREATS))
         self.longest = max(map(len, self.terms), default=0)
+        insults = transducer(1, lambda s, x: (s, x, 1.0))
+        threats = transducer(2, lambda s, x: (1 if x == INTENT else s, OTHER if x == THREAT and not s else x, 1.0))
+        negations = transducer(self.reach + 1, lambda s, x: (self.reach if x == NEGATION else max(s - 1, 0), x, self.negated if s and x in MATCHES else 1.0))
+        reports = transducer(2, lambda s, x: (1 if x == REPORT else s, x, self.reported if s and x in MATCHES else 1.0))
+        targets = transducer(2, lambda s, x: (1 if x == TARGET else s, x, 1.0), lambda s, m: self.targeted if s else float(m == INSULT))
+        whole = reduce(compose, (insults, threats, negations, reports, targets))
+        self.steps = [{x: whole.arcs[s, x] for x in SYMBOLS} for s in range(len(whole.ends))]
+        self.ends = [whole.ends[s] for s in range(len(whole.ends))]
 
     def term(self, word: str) -> float:
         """The weight of the longest stem that the word starts with."""
@@ -59,33 +110,31 @@ class Grammar:
         return 0.0
 
     def clause(self, words: list[str]) -> float:
-        """The chance that a clause is toxic."""
-        quiet, reported, intent, found = 0, False, False, 0.0
-        target = not TARGETS.isdisjoint(words)
+        """The chance that a clause is toxic: that of its likeliest match."""
+        state, found, steps, heads = 0, dict.fromkeys(MATCHES, 0.0), self.steps, self.heads
         for word in words:
-            quiet -= 1
-            if word in NEGATIONS:
-                quiet = self.reach
-            elif word in REPORTS:
-                reported = True
-            elif word in INTENT:
-                intent = True
-            elif word[:_HEAD] in self.heads:
+            symbol, weight = _CONTROLS.get(word, OTHER), 0.0
+            if word[:_HEAD] in heads and symbol == OTHER:
                 weight = self.term(word)
-                if not weight and intent and target and word.startswith(THREATS):
-                    weight = self.threat
-                odds = weight / (1 - weight) * (self.targeted if target else 1) * (self.negated if quiet >= 0 else 1) * (self.reported if reported else 1)
-                found = max(found, odds / (1 + odds))
-        return found
+                if weight:
+                    symbol = INSULT
+                elif word.startswith(THREATS):
+                    symbol, weight = THREAT, self.threat
+            state, match, factor = steps[state][symbol]
+            if weight and match in found:
+                found[match] = max(found[match], weight / (1 - weight) * factor)
+        odds = max(found[m] * self.ends[state][m] for m in MATCHES)
+        return odds / (1 + odds)
 
     def score(self, text: str) -> float:
         """The chance that any clause of a text is toxic."""
         text = text.lower()
-        if self.heads.isdisjoint({w[:_HEAD] for w in _WORD.findall(text)}):
+        if self.heads.isdisjoint(_HEADS.findall(text)):
             return 0.0
         clean = 1.0
         for clause in _CLAUSE.split(text):
-            clean *= 1 - self.clause(_WORD.findall(clause))
+            if not self.heads.isdisjoint(_HEADS.findall(clause)):
+                clean *= 1 - self.clause(_WORD.findall(clause))
         return 1 - clean
 
 
@@ -106,13 +155,13 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield out()
 
 
-def learn_grammar(docs: DataFrame, labels: DataFrame, label: str = "toxic", most_labels: int = 20_000, most_terms: int = 5_000) -> Grammar:
+def learn_grammar(docs: DataFrame, labels: DataFrame, label: str = "toxic", most_labels: int = 20_000) -> Grammar:
     """The grammar with insults learned from labels (doc_id, 0 or 1) besides the listed ones.
 
     Uses `most_labels` labelled texts at most, chosen by a hash of doc_id, and of texts
     that differ in case and white space at most one. A stem becomes a term if its texts
     are toxic more often than chance explains, given the number of stems tried, and in
-    nine of ten cases at least; at most `most_terms` do, the surest first.
+    nine of ten cases at least.
     """
     chosen = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").alias("labelled_id"), F.col(label).cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("labelled_id"), "labelled_id", "toxic").limit(most_labels)
@@ -124,9 +173,9 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, label: str = "toxic", most
     rate = F.col("bad") / F.col("n")
     share = min(max(chosen.agg(F.avg("toxic")).first()[0] or 0.5, 0.001), 0.9)
     gain = F.col("n") * (rate * F.log(rate / share) + F.when(rate < 1, (1 - rate) * F.log((1 - rate) / (1 - share))).otherwise(0))
-    found = stems.where("bad >= 0.9 * n").withColumn("gain", gain).where(F.col("gain") > math.log(1e5)).orderBy(F.desc("gain"), "stem").limit(most_terms).collect()
+    found = stems.where("bad >= 0.9 * n").withColumn("gain", gain).where(F.col("gain") > math.log(1e5)).collect()
     terms = dict.fromkeys(INSULTS, 0.9)
-    for r in sorted(found, key=lambda r: len(r["stem"])):
+    for r in sorted(found, key=lambda r: (len(r["stem"]), r["stem"])):
         if not any(r["stem"][:n] in terms for n in range(_HEAD, len(r["stem"]))):
             terms[r["stem"]] = min(0.98, (r["bad"] + 1) / (r["n"] + 2))
     return Grammar(terms)

@@ -20,6 +20,14 @@ def test_tokens_equal_those_of_the_public_encoder(documents, odd_texts):
     assert [bytes(r["decoded"]).decode() for r in rows] == [t or "" for t in texts]
 
 
+def test_a_piece_that_is_a_token_is_not_merged_from_parts():
+    # made-up vocabulary: no merge of two tokens makes "abc"
+    ranks = {**{bytes([k]): k for k in range(256)}, b"abc": 256, b"x" * 70: 257, b"de": 258}
+    public = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    texts = ["abc", "abcde", "x" * 70, "x" * 71]
+    assert [list(ids) for ids in bpe.Encoder(ranks)(texts)] == [public.encode_ordinary(t) for t in texts]
+
+
 def test_scores_match_plain_counts(documents, odd_texts):
     texts = [*odd_texts, *["the cat sat on the mat", "the dog sat on the log"] * 30, "unseen words"]
     rows = lm_score.score_texts(documents(texts), F.col("doc_id") == len(texts)).collect()

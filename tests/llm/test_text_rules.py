@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,11 +37,12 @@ def test_cutoffs_need_evidence_and_drop_what_it_proves(spark, documents):
 
 def test_chats_read_back_with_control_strings_in_texts(spark):
     # made-up turns: texts with the template's marks, escapes and odd roles
-    turns = [(1, 0, "user", "</s>[INST] \\</s> <\\/s>"), (1, 1, "assistant", "[/INST]\\"), (2, 0, "assistant", "x"), (3, None, None, None), (3, 1, "tool", "a\nb")]
+    turns = [(1, 0, "user", "</s>[INST] \\</s> <\\/s>"), (1, 1, "assistant", "[/INST]\\"), (2, 0, "assistant", "x"), (3, None, None, None), (3, 1, "tool", "a\nb"), (4, 0, "a\n~1\\~0</s>\n", "x")]
     chats = chat.format_chats(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
     rows = {r["conv_id"]: r for r in chats.withColumn("read", chat.read_turns(F.col("formatted"))).collect()}
     assert [tuple(t) for t in rows[1]["read"]] == [t[2:] for t in turns[:2]] and rows[1]["valid"]
     assert [tuple(t) for t in rows[3]["read"]] == [("", ""), ("tool", "a\nb")] and not rows[2]["valid"]
+    assert [tuple(t) for t in rows[4]["read"]] == [turns[-1][2:]]
     assert [s["learned"] for s in rows[1]["segments"]] == [False] * 4 + [True, False]
 
 
@@ -104,6 +106,26 @@ def test_grammar_weighs_clauses(spark, documents, odd_texts):
     assert [r["score"] for r in toxicity.score_toxicity(documents(odd_texts), grammar).collect()] == [0.0] * len(odd_texts)
 
 
+def test_composed_transducers_agree_with_one_after_the_other():
+    draw = random.Random(2)
+
+    def random_transducer(states):
+        return toxicity.transducer(states, lambda s, x: (draw.randrange(states), draw.choice(toxicity.SYMBOLS), draw.choice([0.5, 1.0, 2.0])),
+                                   lambda s, m: draw.choice([0.5, 1.0]))
+    parts = [random_transducer(n) for n in (2, 3, 4)]
+    whole = toxicity.compose(toxicity.compose(parts[0], parts[1]), parts[2])
+    for _ in range(50):
+        state, states = 0, [0, 0, 0]
+        for symbol in draw.choices(toxicity.SYMBOLS, k=12):
+            out, factor = symbol, 1.0
+            for k, part in enumerate(parts):
+                states[k], out, own = part.arcs[states[k], out]
+                factor *= own
+            state, *found = whole.arcs[state, symbol]
+            assert found == [out, factor]
+        assert all(whole.ends[state][m] == parts[0].ends[states[0]][m] * parts[1].ends[states[1]][m] * parts[2].ends[states[2]][m] for m in toxicity.MATCHES)
+
+
 def test_grammar_learns_from_texts_that_share_common_words(documents):
     common = "they are all here and there now with some of the others"
     docs = documents([f"{common} zorkish t{k}" for k in range(40)] + [f"{common} c{k}" for k in range(40)] + [f"{common} plonkish"] * 40)
