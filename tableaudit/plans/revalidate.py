@@ -26,12 +26,15 @@ def _verdict(status: Column) -> Column:
 
 
 def stored_verdicts(runs: DataFrame, results: DataFrame, dataset: str) -> DataFrame:
-    """batch_date, rule_id and stored_status of each day's last started validation run that has results."""
+    """batch_date, rule_id and stored_status of each day's last started validation run that has results.
+
+    Only the last runs, one per day, are broadcast: runs and results grow with the history.
+    """
     kept = current_runs(runs).where((F.col("dataset_name") == dataset) & (F.upper(F.trim("run_type")) == "VALIDATION"))
-    last = (kept.join(results.select("run_id").distinct(), "run_id", "left_semi")
+    last = (kept.join(results.select("run_id").distinct().hint("merge"), "run_id", "left_semi")
             .groupBy(utc_date(F.col("started_at")).alias("batch_date"))
             .agg(F.max(F.struct("started_at", "run_id"))["run_id"].alias("run_id")))
-    return (results.join(last, "run_id").groupBy("batch_date", base_rule_id(F.col("rule_id")).alias("rule_id"))
+    return (results.join(F.broadcast(last), "run_id").groupBy("batch_date", base_rule_id(F.col("rule_id")).alias("rule_id"))
             .agg(_verdict(F.col("status")).alias("stored_status")))
 
 

@@ -8,7 +8,7 @@ from tableaudit.operators.checks import Rule
 from tableaudit.operators.violations import bad_rows_capture
 from tableaudit.plans import pipeline, publish, queries
 from tableaudit.plans.nightly import nightly_quality_run
-from tableaudit.plans.revalidate import revalidate_history
+from tableaudit.plans.revalidate import revalidate_history, stored_verdicts
 from tableaudit.session import new_folder
 
 NOW = datetime(2025, 6, 16)
@@ -128,3 +128,13 @@ def test_drift_is_measured_against_the_last_stored_profile(spark, tmp_path):
     assert found.pop("sale_timestamp")[1:] == (1.0, False)
     assert found == {"amount": (0.6, 0.5, True), "sale_id": (1.0, 0.5, True)}
     assert wh.read(S.T_METRICS).where("metric_name = 'Completeness'").count() == 6
+
+
+def test_only_the_last_run_of_each_day_is_broadcast(spark):
+    runs = spark.range(9).selectExpr("string(id) run_id", "'D' dataset_name", "'R' ruleset_id", "'VALIDATION' run_type", "timestamp_seconds(id) started_at",
+                                     "timestamp_seconds(id) finished_at", "'SUCCESS' status", "1L total_rows", "0L failed_rows")
+    results = spark.range(9).selectExpr("string(id) run_id", "'r_min' rule_id", "if(id = 8, 'Failure', 'Success') status")
+    found = stored_verdicts(runs, results, "D")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastExchange") == 1 and "Inner, BuildRight" in plan
+    assert [(r["rule_id"], r["stored_status"]) for r in found.collect()] == [("r", "Failure")]
