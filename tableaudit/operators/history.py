@@ -253,12 +253,13 @@ def rule_incidents(runs: DataFrame, results: DataFrame) -> DataFrame:
     A rule fails in a run if any of its results there isn't a Success. Its runs are taken
     by start time, then run_id; runs without results for it break no series. All runs
     up to and including the next passing one have the same number of passes before
-    them, so that number names the series.
+    them, so that number names the series. Runs grow with the history, so they are
+    joined by sorting and never collected for a broadcast.
     """
     verdicts = (results.where(F.col("rule_id").isNotNull())
                 .groupBy("run_id", base_rule_id(F.col("rule_id")).alias("rule_id"))
                 .agg(F.bool_or(_failed(F.col("status"))).alias("failed")))
-    ordered = verdicts.join(current_runs(runs).select("run_id", "dataset_name", "started_at"), "run_id")
+    ordered = verdicts.join(current_runs(runs).select("run_id", "dataset_name", "started_at").hint("merge"), "run_id")
     before = (Window.partitionBy("dataset_name", "rule_id").orderBy("started_at", "run_id")
               .rowsBetween(Window.unboundedPreceding, -1))
     series = ordered.withColumn("passes", F.coalesce(F.count_if(~F.col("failed")).over(before), F.lit(0)))

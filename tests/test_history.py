@@ -111,3 +111,12 @@ def test_clean_history_is_kept_apart_by_dataset_and_stays_as_it_is(spark, sf001)
     assert {(r["dataset_name"]) for r in found if r["table_name"] == S.T_METRICS} >= {"", None, "a/b=c"}
     again = compaction.compact_history(spark, clean, second).collect()
     assert all(r["rows_before"] == r["rows_after"] for r in again)
+
+
+def test_runs_are_not_broadcast_to_find_incidents(spark):
+    runs = spark.range(9).selectExpr("string(id) run_id", "'D' dataset_name", "'R' ruleset_id", "'VALIDATION' run_type", "timestamp_seconds(id) started_at",
+                                     "timestamp_seconds(id) finished_at", "'SUCCESS' status", "1L total_rows", "0L failed_rows")
+    results = spark.range(9).selectExpr("string(id) run_id", "'r_min' rule_id", "if(id in (2, 3), 'Failure', 'Success') status")
+    found = history.rule_incidents(runs, results)
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r["rule_id"], r["first_run_id"], r["failed_runs"]) for r in found.collect()] == [("r", "2", 2)]
