@@ -138,3 +138,13 @@ def test_only_the_last_run_of_each_day_is_broadcast(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastExchange") == 1 and "Inner, BuildRight" in plan
     assert [(r["rule_id"], r["stored_status"]) for r in found.collect()] == [("r", "Failure")]
+
+
+def test_runs_are_not_broadcast_beside_sales(spark):
+    tables = {"fact_sales": spark.sql("SELECT timestamp'2025-01-01' sale_timestamp, 5.0D total_amount"),
+              S.T_RUNS: spark.range(9).selectExpr("string(id) run_id", "'FACT_SALES' dataset_name", "timestamp'2025-01-01' started_at", "'SUCCESS' status"),
+              S.T_RESULTS: spark.range(9).selectExpr("string(id) run_id", "'r_min' rule_id", "if(id = 8, 'Failure', 'Success') status"),
+              S.T_RULES: spark.sql("SELECT 'r' rule_id, 'c' column_name")}
+    found = queries.run_sql(spark, tables, queries.SALES_AND_CHECKS_SQL)
+    assert "SortMergeJoin [run_id" in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r)[1:] for r in found.collect()] == [(1, 5.0, 9, 1, 1)]
