@@ -227,8 +227,9 @@ def quarantine_reasons(rows: DataFrame, customer_keys: DataFrame) -> DataFrame:
     """Rows with ``reasons``, the sorted names of the row-level rules they
     break, and ``quarantined``. ``customer_keys`` holds distinct keys as
     ``_ck``. A customer's sales, and those without one, are dealt to several
-    tasks by sale."""
-    keys = customer_keys.withColumn("_ks", F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_SALTS - 1))))
+    tasks by sale. The keys, repeated for each of these parts, are joined by
+    sorting: a broadcast would hold all of them in memory."""
+    keys = customer_keys.withColumn("_ks", F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_SALTS - 1)))).hint("merge")
     salted = rows.withColumn("_rs", F.pmod(F.xxhash64("sale_id"), F.lit(CUSTOMER_SALTS)).cast("int"))
     joined = salted.join(keys, (salted["customer_id"] == keys["_ck"]) & (salted["_rs"] == keys["_ks"]),
                          "left").drop("_rs", "_ks")

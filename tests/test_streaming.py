@@ -84,3 +84,10 @@ def test_late_rows_move_a_day_but_not_its_first_result(spark, tmp_path):
     assert got[5, "*", "Size"] == (1, 0.0, 1.0, 1.0)
     assert got[5, "total_amount", "Mean"] == (1, None, 1.0, None) and got[5, "note", "Completeness"] == (1, None, 1.0, None)
     assert len(got) == 2 * (1 + 4 + 4)
+
+
+def test_customer_keys_are_not_broadcast(spark):
+    sales = spark.range(6).selectExpr("id sale_id", "id customer_id", "1 quantity", "'CARD' payment_method", "1.0D total_amount")
+    found = sales_stream.quarantine_reasons(sales, spark.range(5).selectExpr("id _ck"))
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r["sale_id"] for r in found.where("quarantined").collect()] == [5]
