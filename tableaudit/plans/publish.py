@@ -49,7 +49,7 @@ def split_table(df: DataFrame, rules: list[Rule], parents, clean_path: str, quar
     the two zeros. Of rows that differ but share a unique key, none is clean.
     """
     rows = store(df.distinct(), "distinct-rows")
-    flagged, flags = violation_flags(rows, rules, parents)
+    flagged, flags = violation_flags(rows, rules, parents, stored=True)
     names = F.array(*[F.when(F.col(flag), F.lit(rule_id)) for flag, rule_id, _ in flags])
     broken = F.array_sort(F.filter(names, lambda n: n.isNotNull())).cast("array<string>")
     judged = flagged.select(*map(qcol, df.columns), broken.alias("broken_rules"))
