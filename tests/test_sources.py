@@ -68,3 +68,12 @@ def test_appended_metrics_are_read_back_from_their_dataset_only(spark, tmp_path)
     back = tables.scan_history(spark, path, S.PROFILING_METRICS, "B/é", start=datetime(2025, 1, 2))
     assert "PartitionFilters: [isnotnull(dataset_name" in back._jdf.queryExecution().executedPlan().toString()
     assert sorted(r["metric_value"] for r in back.collect()) == [1.0, 1.0, 2.0, 2.0]
+
+
+def test_long_tables_are_exported_as_several_csv_files(spark):
+    path = new_folder(spark, "csv-test")
+    rows = spark.range(0, 600_000, numPartitions=1)
+    tables.export_csv(rows, path)
+    back = tables.read_csv(spark, path, rows.schema)
+    assert len(back.inputFiles()) == 3
+    assert back.distinct().count() == back.count() == 600_000
