@@ -1,8 +1,10 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tableaudit.llm import phrases
@@ -77,3 +79,25 @@ def test_automata_add_up_and_come_apart():
     assert {k: {p for p in listed(part) if len(p) > 2} for k, part in parts.items()} == {
         0: {(b"en", b"a", b"b"), (b"en", b"a", b"b", b"a")}, 1: {(b"en", b"a", b"c")}, 2: {p for p in listed(both) if p[1:2] == (b"b",) and len(p) > 2}}
     assert listed(parts[0])[b"en", b"a"] == listed(parts[1])[b"en", b"a"] == 3
+
+
+def test_a_task_passes_phrases_on_before_it_holds_too_many(monkeypatch):
+    draw = random.Random(3)
+    texts = [" ".join(draw.choice("abcdefgh") for _ in range(300)) for _ in range(30)]
+    batches = [pa.record_batch({"lang": ["en"], "text": [t]}) for t in texts]
+    shared = SimpleNamespace(value=(np.full(1 << phrases._FILTER_BITS - 3, 255, np.uint8), {True: [(b"en", b"d")], False: []}))
+
+    def counted():
+        rows = [r for b in phrases._count_phrases(shared, 3)(iter(batches)) for r in b.to_pylist() if r["automaton"]]
+        found = {}
+        for forward, k in {(r["forward"], r["range"]) for r in rows}:
+            own = [pa.record_batch({"automaton": [r["automaton"]]}) for r in rows if (r["forward"], r["range"]) == (forward, k)]
+            for b in phrases._sum_ranges(2)((pa.scalar(forward), pa.scalar(k)), iter(own)):
+                found |= {(r["phrase"], forward): (r["a"], tuple(r["parts"])) for r in b.to_pylist()}
+        return len(rows), found
+
+    pieces, whole = counted()
+    monkeypatch.setattr(phrases, "_HELD_ARCS", 1000)
+    more_pieces, same = counted()
+    assert pieces == 3 and more_pieces > 9
+    assert same == whole and len(whole) > 900
