@@ -1,5 +1,6 @@
 import os
 from collections import Counter
+from datetime import date
 
 import duckdb
 import pytest
@@ -9,7 +10,7 @@ from tableaudit.functions.columns import unit_draw
 from tableaudit.operators import synth
 from tableaudit.plans import pipeline, queries
 from tableaudit.plans.oracle import reference_sql
-from tableaudit.session import new_folder
+from tableaudit.session import new_folder, store
 from tableaudit.sources.tables import export_csv, read_csv
 
 
@@ -133,6 +134,26 @@ def test_redo_after_a_partial_write_stores_each_row_once(spark, sf001):
     assert runs.count() == 1
 
 
+def test_runs_of_one_day_share_its_stored_bad_rows(spark, sf001, monkeypatch):
+    wh = pipeline.open_warehouse(spark, sf001)
+    snap = pipeline.CatalogSnapshot(wh)
+    day, started = date(2025, 6, 15), pipeline.now_utc()
+    works = [pipeline.work_for(wh, snap, name, [(f"{name}-{i}", day, started) for i in range(5)]) for name in ("FACT_SALES", "DIM_CUSTOMERS")]
+    stored = {}
+
+    def kept(df, prefix):
+        stored[prefix] = store(df, prefix)
+        return stored[prefix]
+    monkeypatch.setattr(pipeline, "store", kept)
+    out = pipeline.run_validations(spark, wh, works, started, pipeline.parent_resolver(wh, snap.datasets), False)
+    assert out.count() == 5 * stored["outcomes"].count()
+    bad = spark.read.parquet(wh.write_path("dq_bad_rows"))
+    assert bad.count() == 5 * stored["bad-rows"].count() > 0
+    per_run = {tuple(sorted(r["rows"])) for r in bad.where("dataset_name = 'FACT_SALES'").groupBy("run_id").agg(
+        F.collect_list(F.concat_ws("|", "rule_id", "row_json")).alias("rows")).collect()}
+    assert len(per_run) == 1
+
+
 def test_refine_rules_on_datasets_with_failures(spark, sf001):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
